@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -90,12 +91,12 @@ def _missing(v) -> bool:
 
 
 def _norm(v):
-    if hasattr(v, "item"):
-        v = v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
+    if hasattr(v, "item"):
+        v = v.item()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
