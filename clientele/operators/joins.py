@@ -46,3 +46,18 @@ def attach(df: DataFrame, *others: DataFrame, key="id", how: str = "left") -> Da
     for other in others:
         out = out.join(other, key, how)
     return out
+
+
+def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (grouping semantics).
+
+    Group-level results keyed by columns that may be null (a missing
+    second grouping key) join back to their rows with this.
+    """
+    keys = list(keys)
+    if not keys:
+        return left.crossJoin(right)
+    renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_key_{k}" for k in keys])
