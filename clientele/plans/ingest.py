@@ -196,7 +196,7 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     batches = read_batches(spark, data_dir)
     received = records.groupBy("batch_id").agg(F.count("*").alias("received_rows"))
-    distinct = (records.groupBy(*RECORD_COLUMNS).agg().groupBy("batch_id")
+    distinct = (records.select(*RECORD_COLUMNS).distinct().groupBy("batch_id")
                 .agg(F.count("*").alias("distinct_rows")))
     out = (batches.select("batch_id", "source_system", "delivered_at", "declared_rows")
            .join(received, "batch_id", "left").join(distinct, "batch_id", "left"))
@@ -246,7 +246,7 @@ def conflicting_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer versions that arrived with different values at the same extraction time."""
     records = read_records(spark, data_dir)
     batches = read_batches(spark, data_dir).select("batch_id", "delivered_at")
-    distinct = records.groupBy(*RECORD_COLUMNS).agg()
+    distinct = records.select(*RECORD_COLUMNS).distinct()
     joined = join_dimension(distinct, batches, "batch_id", "left")
     values = F.struct(*[F.col(c) for c in RECORD_VALUE_COLUMNS if c not in ("id", "extracted_at")])
     out = joined.groupBy("id", "extracted_at").agg(
@@ -282,7 +282,7 @@ def find_resent_batches(records: DataFrame, batches: DataFrame) -> DataFrame:
     row is ever formed.
     """
     manifest = batches.select("batch_id", "delivered_at")
-    rows = records.groupBy(*RECORD_COLUMNS).agg().withColumn(
+    rows = records.select(*RECORD_COLUMNS).distinct().withColumn(
         "_h", F.xxhash64(*[F.col(c) for c in RECORD_VALUE_COLUMNS]))
     sizes = rows.groupBy("batch_id").agg(F.count("*").alias("_size"))
     probe = rows.groupBy("batch_id").agg(
