@@ -120,8 +120,19 @@ def prepared_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared
 
 
+def model_input(df: DataFrame) -> DataFrame:
+    """Persist a model table hash-partitioned and sorted by id.
+
+    Fits read it many times (one pass per tree level, one fit per
+    elimination round); a fixed partitioning and row order also make a
+    seeded forest repeat exactly.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    return _persist(df.repartition(parts, KEY).sortWithinPartitions(KEY))
+
+
 def _prepared(spark, data_dir) -> DataFrame:
-    return _persist(prepared_feature_matrix(spark, data_dir))
+    return model_input(prepared_feature_matrix(spark, data_dir))
 
 
 def f_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +213,7 @@ def store_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank drivers of store purchases and write the report table."""
     table = _persist(store_feature_table(spark, data_dir))
     filled = _persist(neighbour_fill(table, FEATURES, KEY, k=5, keep=[TARGET]))
-    prepared = _persist(scale_columns(filled, FEATURES))
+    prepared = model_input(scale_columns(filled, FEATURES))
     report = driver_report(table, filled, prepared)
     path = run_path(spark, "store_driver_report", data_dir)
     report.write.mode("errorifexists").parquet(path)
@@ -214,7 +225,7 @@ def forest_importances(prepared: DataFrame, features, target: str, trees: int =
     """Impurity importances of a seeded forest considering every feature at each split."""
     rf = RandomForestRegressor(featuresCol="_features", labelCol=target, numTrees=trees,
                                maxDepth=depth, featureSubsetStrategy="all", subsamplingRate=1.0,
-                               bootstrap=True, seed=seed)
+                               bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
     model = rf.fit(_assembled(prepared, features))
     return [float(v) for v in model.featureImportances.toArray()]
 
