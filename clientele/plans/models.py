@@ -9,6 +9,7 @@ random forest rank the features.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -102,14 +103,19 @@ FROM features, s
 def fit_prepared_matrix(table: DataFrame, model_dir: str) -> tuple[DataFrame, object]:
     """Fit impute-then-scale on ``table``, save the fitted pipeline, apply it.
 
+    The stages are fitted in order on the same rows, reusing the imputed
+    table for the scaler and the output, so neighbours are searched once.
     The fitted pipeline (neighbour imputer with its donor rows, and the
     scaler's means and deviations) is saved under ``model_dir`` so new rows
     can be prepared the same way later.
     """
-    pipeline = impute_scale_pipeline(FEATURES, KEY, f"{model_dir}/donors")
-    model = pipeline.fit(table)
+    imputer, scaler = impute_scale_pipeline(FEATURES, KEY, f"{model_dir}/donors").getStages()
+    imputer_model = imputer.fit(table)
+    imputed = _persist(imputer_model.transform(table))
+    scaler_model = scaler.fit(imputed)
+    model = PipelineModel(stages=[imputer_model, scaler_model])
     model.write().save(f"{model_dir}/pipeline")
-    prepared = model.transform(table)
+    prepared = scaler_model.transform(imputed)
     return prepared.select(KEY, TARGET, *[F.col(f).cast("double").alias(f) for f in FEATURES]), model
 
 
