@@ -35,9 +35,22 @@ def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
 def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     """Attach the single row of a global aggregate to every row of ``df``.
 
-    A global aggregate has exactly one row, so broadcasting it is bounded.
+    The row becomes a scalar subquery: Spark evaluates it once and inlines
+    the value, so no join is planned.
     """
-    return df.crossJoin(F.broadcast(scalars))
+    packed = scalars.select(F.struct(*scalars.columns).alias("_scalars")).scalar()
+    return df.withColumn("_scalars", packed).select(*df.columns, "_scalars.*")
+
+
+def attach_rows(df: DataFrame, small: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with each row of a small table of bounded size.
+
+    For parameter tables whose size is fixed by the request (a handful of
+    target probabilities, a 200-point grid): the rows travel as one scalar
+    array, evaluated once, and are exploded next to each row.
+    """
+    packed = small.agg(F.collect_list(F.struct(*small.columns)).alias("_rows")).scalar()
+    return df.withColumn("_row", F.explode(packed)).select(*df.columns, "_row.*")
 
 
 def attach(df: DataFrame, *others: DataFrame, key="id", how: str = "left") -> DataFrame:
@@ -56,7 +69,7 @@ def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> Da
     """
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        return attach_rows(left, right)
     renamed = right.select(*[F.col(k).alias(f"_key_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
