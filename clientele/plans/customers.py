@@ -2,6 +2,10 @@
 
 An id's current row is its record with the latest ``extracted_at``; ties
 go to the row whose batch was delivered later, then the larger batch id.
+Different rows of one id can still tie on all three (a batch that carries
+an id twice); the rest of the raw record, compared column by column in
+table order, settles those, so every query that needs current rows picks
+the same row for an id whatever columns it reads.
 The chosen row is cleaned: income parsed to a number, text attributes
 trimmed, country codes upper-cased and the enrollment date parsed in the
 date format of the batch it arrived in.
@@ -38,6 +42,10 @@ INCOME_SENTINEL = 666666.0
 
 # The tie rule that picks a customer's current version.
 VERSION_ORDER = ["extracted_at", "delivered_at", "batch_id"]
+# Raw record columns that settle rows tied on the version, in table order.
+TIE_COLUMNS = [c for c in RECORD_COLUMNS if c not in ("id", *VERSION_ORDER)]
+# The complete ordering: the greatest tuple is an id's current row.
+CURRENT_ORDER = [*VERSION_ORDER, *TIE_COLUMNS]
 
 SNAPSHOT_COLUMNS = [
     "id", "year_birth", "education", "marital_status", "income", "enrollment_date", "recency",
@@ -94,8 +102,10 @@ def current_rows(records: DataFrame, batches: DataFrame,
                  columns: Sequence[str] | None = None) -> DataFrame:
     """Cleaned current row of every customer id.
 
-    ``columns`` names the cleaned columns needed; only their raw sources
-    travel through the shuffle that picks the winners.
+    ``columns`` names the cleaned columns needed.  The winner is decided
+    on the whole raw record (``CURRENT_ORDER``) so it never depends on
+    ``columns``; the map-side ``max`` keeps one candidate per id and input
+    partition, so the shuffle moves at most that many records per id.
     """
     wanted = list(columns or SNAPSHOT_COLUMNS)
     if "id" not in wanted:
@@ -103,9 +113,9 @@ def current_rows(records: DataFrame, batches: DataFrame,
     raw = _raw_columns_for(wanted)
     carried = [c for c in raw if c in RECORD_COLUMNS or c == "date_format"]
     joined = records_with_batches(records, batches)
-    latest = latest_per_key(joined, ["id"], VERSION_ORDER,
-                            columns=["id", *VERSION_ORDER,
-                                     *[c for c in carried if c not in ("id", *VERSION_ORDER)]])
+    latest = latest_per_key(joined, ["id"], CURRENT_ORDER,
+                            columns=["id", *CURRENT_ORDER,
+                                     *[c for c in carried if c not in ("id", *CURRENT_ORDER)]])
     return clean_records(latest, wanted)
 
 
@@ -158,10 +168,7 @@ current_raw AS (
   SELECT * FROM records_with_batches
   QUALIFY row_number() OVER (
     PARTITION BY id
-    ORDER BY extracted_at DESC, delivered_at DESC NULLS LAST, batch_id DESC,
-             year_birth DESC NULLS LAST, education DESC NULLS LAST,
-             marital_status DESC NULLS LAST, income DESC NULLS LAST,
-             dt_customer DESC NULLS LAST, recency DESC NULLS LAST) = 1
+    ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in CURRENT_ORDER)}) = 1
 ),
 current_customers AS (
   SELECT id, year_birth,

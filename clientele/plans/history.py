@@ -22,7 +22,9 @@ from clientele.operators.joins import join_dimension
 from clientele.operators.sequences import next_value, previous_values
 from clientele.plans.customers import (
     CURRENT_CUSTOMERS_SQL,
+    CURRENT_ORDER,
     SNAPSHOT_COLUMNS,
+    TIE_COLUMNS,
     VERSION_ORDER,
     clean_records,
     records_with_batches,
@@ -64,7 +66,7 @@ def merge_snapshot(spark: SparkSession, records: DataFrame, batches: DataFrame,
     epoch = log.next_epoch()
 
     landed = join_dimension(records, pending, "batch_id", "inner")
-    winners = latest_per_key(landed, ["id"], VERSION_ORDER)
+    winners = latest_per_key(landed, ["id"], CURRENT_ORDER)
     cleaned = clean_records(winners, [*SNAPSHOT_COLUMNS, "delivered_at"])
     stored = log.read("changes", STORED_SCHEMA)
     touched = stored.join(cleaned.select("id"), "id", "left_semi")
@@ -96,8 +98,9 @@ def versions(records: DataFrame, batches: DataFrame) -> DataFrame:
     joined = records_with_batches(records, batches)
     cols = ["id", "extracted_at", "delivered_at", "batch_id", "income", "marital_status",
             "country", *PRODUCT_COLUMNS]
-    winners = latest_per_key(joined, ["id", "extracted_at"], ["delivered_at", "batch_id"],
-                             columns=cols)
+    winners = latest_per_key(joined, ["id", "extracted_at"],
+                             ["delivered_at", "batch_id", *TIE_COLUMNS],
+                             columns=[*cols, *[c for c in TIE_COLUMNS if c not in cols]])
     return clean_records(winners, cols)
 
 
@@ -119,8 +122,7 @@ CUSTOMER_VERSIONS_SQL = f"""
 WITH {CURRENT_CUSTOMERS_SQL.split("current_raw AS")[0].rstrip().rstrip(",")},
 v AS (SELECT * FROM records_with_batches QUALIFY row_number() OVER (
         PARTITION BY id, extracted_at
-        ORDER BY delivered_at DESC NULLS LAST, batch_id DESC, income DESC NULLS LAST,
-                 marital_status DESC NULLS LAST, country DESC NULLS LAST) = 1)
+        ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in ["delivered_at", "batch_id", *TIE_COLUMNS])}) = 1)
 SELECT id, extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY id ORDER BY extracted_at)
          AS valid_to,
        lead(extracted_at) OVER (PARTITION BY id ORDER BY extracted_at) IS NULL AS is_current,
