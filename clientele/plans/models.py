@@ -22,7 +22,7 @@ from clientele.operators.inference import f_test as univariate_f_test
 from clientele.operators.knn import knn_impute as neighbour_fill
 from clientele.plans.customers import AS_OF_YEAR, CURRENT_CUSTOMERS_SQL, INCOME_SENTINEL
 from clientele.plans.profile import cleaned_profile_frame
-from clientele.session import run_path
+from clientele.session import cut_lineage, run_path
 from clientele.sources.tables import CAMPAIGN_FLAGS, OTHER_FLAGS, PRODUCT_COLUMNS
 
 TARGET = "num_store"
@@ -39,9 +39,7 @@ FOREST_SEED = 42
 
 def _persist(df: DataFrame) -> DataFrame:
     """Cut lineage so repeated fits and passes reuse one materialised table."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint()
-    return df.cache()
+    return cut_lineage(df)
 
 
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
