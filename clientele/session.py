@@ -14,7 +14,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -75,18 +74,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and return a frame that reads the stored copy.
 
-    With a checkpoint folder the rows are written there (a reliable
-    checkpoint, which survives lost executors).  Spark's reliable checkpoint
-    computes its input once for the eager count and again to write the
-    files, so the input is persisted first and released once written.
-    Without a checkpoint folder the rows are only cached.
+    With a checkpoint folder the rows are written there by one eager job (a
+    reliable checkpoint, which survives lost executors).  Without one the
+    rows are only cached.
     """
     if not df.sparkSession.sparkContext.getCheckpointDir():
         return df.cache()
-    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = staged.checkpoint()
-    staged.unpersist()
-    return stored
+    return df.checkpoint()
 
 
 def storage_root(spark: SparkSession) -> str:
