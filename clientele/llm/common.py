@@ -34,15 +34,16 @@ def stored(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
-def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int,
+def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column,
                  max_bytes: int = 64 << 20) -> DataFrame:
-    """Join that broadcasts ``small`` only if its counted rows fit ``max_bytes``.
+    """Join that broadcasts ``small`` only if its measured size is within ``max_bytes``.
 
-    ``row_bytes`` is an upper estimate of one row's size.  A larger table is
-    joined by a shuffle; the result is the same.
+    ``row_bytes`` is an upper estimate of a row's size, or a column that gives
+    it.  A larger table is joined by a shuffle; the result is the same.
     """
-    fits = small.count() * row_bytes <= max_bytes
-    return large.join(F.broadcast(small) if fits else small, on, how)
+    each = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    size = small.agg(F.sum(each.cast("long"))).first()[0] or 0
+    return large.join(F.broadcast(small) if size <= max_bytes else small, on, how)
 
 
 def mix64(values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,9 @@ from clientele.llm import (
     byte_ppm,
     language_profiles,
     mixing,
+    ngram_join,
     quality_trees,
+    repeated_passages,
     toxicity,
     url_templates,
     winnowing,
@@ -98,3 +100,13 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     junk = F.regexp_count("html", F.lit(r"[#*$%&]{3}"))
     return url_templates.judge_urls(read_text_table(spark, data_dir, "pages"), URL_RULES, junk >= 5)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-identical documents (90 % of joint word triples) of every document."""
+    return ngram_join.similar_classes(read_text_table(spark, data_dir, "documents"), gram=3, percent=90)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur twice."""
+    return repeated_passages.removal_report(read_text_table(spark, data_dir, "documents"))
