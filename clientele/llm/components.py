@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from clientele.llm.common import stored
 
 
+def _proper(links: DataFrame) -> DataFrame:
+    """Distinct links between different nodes.
+
+    Loops are dropped by an explode rather than a filter: Spark would carry the
+    filter's condition from round to round, and planning would slow down with it.
+    """
+    kept = F.when(F.col("a") != F.col("b"), F.array(F.struct("a", "b")))
+    return links.select(F.explode(kept).alias("link")).select("link.a", "link.b").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and component (its smallest node) for every node in ``links`` (a, b).
 
@@ -16,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     of the nodes goes per round whatever the graph's shape, long chains
     included.  A node's moves are minima, which Spark combines before shuffling.
     """
-    links = stored(links.select("a", "b").where("a <> b").distinct())
+    links = stored(_proper(links))
     merged = stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                     .withColumn("root", F.col("node")))
     turn = 0
@@ -33,6 +43,6 @@ def components(links: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             renamed = (renamed.join(moves.withColumnRenamed("root", end), end)
                        .drop(end).withColumnRenamed("to", end))
-        links = stored(renamed.select("a", "b").where("a <> b").distinct())
+        links = stored(_proper(renamed))
     least = merged.groupBy("root").agg(F.min("node").alias("component"))
     return merged.join(least, "root").select("node", "component")
