@@ -34,6 +34,20 @@ def stored(df: DataFrame) -> DataFrame:
     return cut_lineage(df)
 
 
+def stored_in_loop(df: DataFrame) -> DataFrame:
+    """Like :func:`stored`, for a job that joins its own results again and again.
+
+    A checkpointed table keeps the size that was estimated for it, and estimates
+    multiply with each join until planning takes minutes.  A cached table knows
+    its true size, so the checkpoint is taken from the cache.
+    """
+    df = df.persist()
+    df.count()
+    out = stored(df)
+    df.unpersist()
+    return out
+
+
 def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column,
                  max_bytes: int = 64 << 20) -> DataFrame:
     """Join that broadcasts ``small`` only if its measured size is within ``max_bytes``.

@@ -5,17 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.common import stored
-
-
-def _proper(links: DataFrame) -> DataFrame:
-    """Distinct links between different nodes.
-
-    Loops are dropped by an explode rather than a filter: Spark would carry the
-    filter's condition from round to round, and planning would slow down with it.
-    """
-    kept = F.when(F.col("a") != F.col("b"), F.array(F.struct("a", "b")))
-    return links.select(F.explode(kept).alias("link")).select("link.a", "link.b").distinct()
+from clientele.llm.common import stored_in_loop
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -26,23 +16,23 @@ def components(links: DataFrame) -> DataFrame:
     of the nodes goes per round whatever the graph's shape, long chains
     included.  A node's moves are minima, which Spark combines before shuffling.
     """
-    links = stored(_proper(links))
-    merged = stored(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = stored_in_loop(links.select("a", "b").where("a <> b").distinct())
+    merged = stored_in_loop(links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                     .withColumn("root", F.col("node")))
     turn = 0
     while not links.isEmpty():
         turn += 1
         first = lambda column: F.struct(F.xxhash64(F.lit(turn), column).alias("place"), column.alias("to"))
         both = links.union(links.select("b", "a"))
-        moves = stored(both.groupBy(F.col("a").alias("root"))
+        moves = stored_in_loop(both.groupBy(F.col("a").alias("root"))
                        .agg(F.least(F.min(first(F.col("b"))), F.first(first(F.col("a")))).alias("best"))
                        .select("root", F.col("best.to").alias("to")))
-        merged = stored(merged.join(moves, "root", "left")
+        merged = stored_in_loop(merged.join(moves, "root", "left")
                         .select("node", F.coalesce("to", "root").alias("root")))
         renamed = links
         for end in ("a", "b"):
             renamed = (renamed.join(moves.withColumnRenamed("root", end), end)
                        .drop(end).withColumnRenamed("to", end))
-        links = stored(_proper(renamed))
+        links = stored_in_loop(renamed.select("a", "b").where("a <> b").distinct())
     least = merged.groupBy("root").agg(F.min("node").alias("component"))
     return merged.join(least, "root").select("node", "component")

@@ -25,6 +25,7 @@ from clientele.llm.components import components
 BLOCKS, BLOCK_BINS = 4096, 1024                    # frequency bins of the n-gram order
 SKETCH_BITS = 1024
 CACHE_ENTRIES = 1_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)             # odd: combines word hashes in order
 
 
 class WordHashes(dict):
@@ -50,8 +51,8 @@ def shingles(text, gram: int) -> np.ndarray:
         return hashed
     total = np.full(len(words) - count + 1, count, np.uint64)
     for shift in range(count):
-        total = mix64(total + hashed[shift:len(words) - count + 1 + shift])
-    return np.unique(total)
+        total = total * FACTOR + hashed[shift:len(words) - count + 1 + shift]
+    return np.unique(mix64(total))
 
 
 def _bin_counts(docs: DataFrame, gram: int) -> np.ndarray:

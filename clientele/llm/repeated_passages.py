@@ -16,6 +16,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,9 +114,9 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def _with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
-    """Texts with the notes (structs) collected for each document."""
-    grouped = stored(notes.groupBy("doc_id").agg(F.collect_set("note").alias("notes")))
-    return join_by_size(docs.select("doc_id", "text"), grouped, "doc_id", how, 64 + 32 * F.size("notes"))
+    """Documents with the notes (structs) collected for each, as ``_notes``."""
+    grouped = stored(notes.groupBy("doc_id").agg(F.collect_set("note").alias("_notes")))
+    return join_by_size(docs, grouped, "doc_id", how, 64 + 32 * F.size("_notes"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -123,7 +124,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def whole(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["notes"]):
+            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["_notes"]):
                 data = utf8(text)
                 _, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
                 for note in notes:
@@ -136,7 +137,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def single(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["notes"]):
+            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["_notes"]):
                 data = utf8(text)
                 for note in notes:
                     for start in range(note["start"], note["start"] + note["count"]):
@@ -144,7 +145,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                      xxhash.xxh3_128_digest(data[start:start + length])))
             yield pd.DataFrame(rows, columns=["doc_id", "start", "lone", "content"])
 
-    marked = _with_notes(docs, repeated_runs(docs, length).select("doc_id", F.struct("place", "rank").alias("note")))
+    texts = docs.select("doc_id", "text")
+    marked = _with_notes(texts, repeated_runs(docs, length).select("doc_id", F.struct("place", "rank").alias("note")))
     near = stored(marked.mapInPandas(whole, "doc_id long, rank long, start int, count int, content binary"))
     kinds = stored(near.groupBy("rank", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
@@ -153,7 +155,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     mixed = kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank")
     open_ = kinds.join(mixed, "rank").select("one.*", (F.col("n") == 1).alias("lone"))
     notes = open_.select("doc_id", F.struct("start", "count", "lone").alias("note"))
-    strings = stored(_with_notes(docs, notes).mapInPandas(
+    strings = stored(_with_notes(texts, notes).mapInPandas(
         single, "doc_id long, start int, lone boolean, content binary"))
     again = strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
     singles = (strings.where("lone").join(again, "content", "left_semi")
@@ -170,18 +172,30 @@ def _covered(size: int, notes, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _cut(docs: DataFrame, length: int, describe, schema: str) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+    spans = repeated_spans(docs, length).select("doc_id", F.struct("start", "count").alias("note"))
+    return _with_notes(docs, spans, "left")
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """The documents, all columns kept, with repeated passages cut from ``text``.
+
+    Bytes go as in :func:`removal_report`; what is left of a character cut in
+    half goes too.  A null text stays null.
+    """
     def run(batches):
         for batch in batches:
-            rows = []
-            for text, notes in zip(batch["text"], batch["notes"]):
-                data = np.frombuffer(utf8(text), np.uint8)
-                rows.append(describe(text, data, _covered(len(data), notes, length)))
-            names = [field.split()[0] for field in schema.split(", ")]
-            yield pd.DataFrame(rows, columns=names).assign(doc_id=batch["doc_id"].astype("Int64").values)
+            texts = []
+            for text, notes in zip(batch.column("text").to_pylist(), batch.column("_notes").to_pylist()):
+                if notes:
+                    data = np.frombuffer(utf8(text), np.uint8)
+                    text = data[~_covered(len(data), notes, length)].tobytes().decode("utf-8", "ignore")
+                texts.append(text)
+            kept = batch.drop_columns(["_notes"])
+            yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    spans = repeated_spans(docs, length).select("doc_id", F.struct("start", "count").alias("note"))
-    return _with_notes(docs, spans, "left").mapInPandas(run, f"doc_id long, {schema}")
+    marked = _with_spans(docs, length).select(*docs.columns, "_notes")
+    return marked.mapInArrow(run, docs.schema)
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -191,8 +205,17 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     else, judged on the input.  Null and short texts lose nothing.  A repeated row
     repeats all its strings; rows without a doc_id are returned whole.
     """
-    def describe(_, data, covered):
-        spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
-        return len(data), int(covered.sum()), spans, hashlib.sha256(data[~covered].tobytes()).hexdigest()
-
-    return _cut(docs, length, describe, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for text, notes in zip(batch["text"], batch["_notes"]):
+                data = np.frombuffer(utf8(text), np.uint8)
+                covered = _covered(len(data), notes, length)
+                spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
+                rows.append((len(data), int(covered.sum()), spans,
+                             hashlib.sha256(data[~covered].tobytes()).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(
+                doc_id=batch["doc_id"].astype("Int64").values)
+
+    return _with_spans(docs.select("doc_id", "text"), length).mapInPandas(
+        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
