@@ -160,9 +160,12 @@ def similar_classes(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataFr
                      .join(sketches, "group_key").select("token", "id"))
     candidates = stored(buckets.select("id").distinct())
     sketches = stored(join_by_size(sketches.drop("group_key"), candidates, "id", "left_semi", 16))
-    whole = stored(_sets(docs, candidates, gram))
 
     def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose whole sets are similar; only theirs are read."""
+        pairs = stored(pairs)
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        whole = stored(_sets(docs, ends, gram))
         both = pairs.join(_renamed(whole, "a"), "a").join(_renamed(whole, "b"), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common

@@ -98,7 +98,7 @@ def _phrases(docs: DataFrame, length: int) -> DataFrame:
 def _repeated(ranked: DataFrame) -> DataFrame:
     """Positions whose rank another position has too."""
     shared = stored(ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"))
-    return stored(join_by_size(ranked, shared, "rank", "left_semi", 16))
+    return join_by_size(ranked, shared, "rank", "left_semi", 16)
 
 
 def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -106,6 +106,7 @@ def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ranked = _repeated(_phrases(docs, length))
     for turn in range(DOUBLINGS):
         offset = 1 << turn
+        ranked = stored(ranked)
         ahead = ranked.select("doc_id", (F.col("place") - offset).alias("place"), F.col("rank").alias("next"))
         pairs = ranked.join(ahead, ["doc_id", "place"]).select(
             "doc_id", "place", F.xxhash64("rank", "next").alias("rank"))
@@ -121,18 +122,21 @@ def _with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFr
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, start and count of string starts whose ``length`` bytes recur anywhere."""
+    core = length - _window(length) + 1            # bytes that all strings served by a position share
+
     def whole(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["_notes"]):
+            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["_notes"]):
                 data = utf8(text)
-                _, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
-                for note in notes:
-                    start, end = int(first[note["place"]]), int(last[note["place"]])
+                cuts, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
+                for place in places:
+                    cut, start, end = int(cuts[place]), int(first[place]), int(last[place])
                     if start <= end:
-                        rows.append((doc_id, note["rank"], start, end - start + 1,
+                        rows.append((doc_id, xxhash.xxh3_64_intdigest(data[cut:cut + core]) - (1 << 63),
+                                     start, end - start + 1,
                                      xxhash.xxh3_128_digest(data[start:end + length])))
-            yield pd.DataFrame(rows, columns=["doc_id", "rank", "start", "count", "content"])
+            yield pd.DataFrame(rows, columns=["doc_id", "core", "start", "count", "content"])
 
     def single(batches):
         for batch in batches:
@@ -146,14 +150,14 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "start", "lone", "content"])
 
     texts = docs.select("doc_id", "text")
-    marked = _with_notes(texts, repeated_runs(docs, length).select("doc_id", F.struct("place", "rank").alias("note")))
-    near = stored(marked.mapInPandas(whole, "doc_id long, rank long, start int, count int, content binary"))
-    kinds = stored(near.groupBy("rank", "content").agg(
+    marked = _with_notes(texts, repeated_runs(docs, length).select("doc_id", F.col("place").alias("note")))
+    near = stored(marked.mapInPandas(whole, "doc_id long, core long, start int, count int, content binary"))
+    kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
     alike = near.join(kinds.where("n > 1").select("content").distinct(), "content", "left_semi").select("doc_id", "start", "count")
     # One of each kind is enough to find what differing surroundings share.
-    mixed = kinds.groupBy("rank").agg(F.count("*").alias("kinds")).where("kinds > 1").select("rank")
-    open_ = kinds.join(mixed, "rank").select("one.*", (F.col("n") == 1).alias("lone"))
+    mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+    open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
     notes = open_.select("doc_id", F.struct("start", "count", "lone").alias("note"))
     strings = stored(_with_notes(texts, notes).mapInPandas(
         single, "doc_id long, start int, lone boolean, content binary"))
