@@ -29,7 +29,7 @@ from clientele.plans.customers import (
     clean_records,
     records_with_batches,
 )
-from clientele.session import table_path
+from clientele.session import run_path, table_path
 from clientele.sources.commit_log import EpochLog
 from clientele.sources.tables import PRODUCT_COLUMNS, RECORD_SCHEMA, read_batches, read_records
 
@@ -58,6 +58,8 @@ def merge_snapshot(spark: SparkSession, records: DataFrame, batches: DataFrame,
     merged = log.read("batches", MERGED_SCHEMA)
     pending = batches.select("batch_id", "delivered_at", "date_format").join(
         merged, "batch_id", "left_anti")
+    # A batch listed before its file has landed waits for a later run.
+    pending = pending.join(records.select("batch_id"), "batch_id", "left_semi")
     if max_batches is not None:
         pending = pending.orderBy("delivered_at", "batch_id").limit(max_batches)
     pending = pending.cache()
@@ -108,14 +110,18 @@ def customer_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing history: one row per customer version with its validity interval.
 
     A version is valid from its extraction time until the customer's next
-    version; the latest one is current.
+    version; the latest one is current.  The history is written to a new folder
+    under the shared storage root, with earlier versions closed, and read back.
     """
     v = versions(read_records(spark, data_dir), read_batches(spark, data_dir))
     v = next_value(v, ["id"], "extracted_at", "valid_to")
-    return v.select("id", F.col("extracted_at").alias("valid_from"), "valid_to",
+    history = v.select("id", F.col("extracted_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), "batch_id", "income",
                     "marital_status", "country",
                     row_total(PRODUCT_COLUMNS).cast("long").alias("total_spend"))
+    path = run_path(spark, "customer_versions", data_dir)
+    history.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 CUSTOMER_VERSIONS_SQL = f"""

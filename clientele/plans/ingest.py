@@ -102,6 +102,8 @@ def ingest_batches(spark: SparkSession, records: DataFrame, batches: DataFrame,
     loaded = log.read("batches", LOADED_SCHEMA).select("batch_id")
     manifest = batches.select("batch_id", "delivered_at", "date_format")
     pending = manifest.join(loaded, "batch_id", "left_anti")
+    # A batch listed before its file has landed waits for a later run.
+    pending = pending.join(records.select("batch_id"), "batch_id", "left_semi")
     if pending.limit(1).count() == 0:
         return read_curated(spark, root)
     epoch = log.next_epoch()

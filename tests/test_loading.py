@@ -149,3 +149,18 @@ def test_intake_stream_counts_distinct(spark, tables):
 def test_snapshot_columns(spark, tables):
     records, batches = tables
     assert current_rows(records, batches).columns == SNAPSHOT_COLUMNS
+
+
+def test_batch_listed_before_its_file_is_loaded_later(spark, tables):
+    records, batches = tables
+    late = records.agg(F.max("batch_id")).first()[0]
+    early = records.where(F.col("batch_id") != late)
+    root = _root("listed-first")
+    ingest_batches(spark, early, batches, root + "/records")
+    merge_snapshot(spark, early, batches, root + "/snapshot")
+    loaded = ingest_batches(spark, records, batches, root + "/records")
+    merged = merge_snapshot(spark, records, batches, root + "/snapshot")
+    at_once = ingest_batches(spark, records, batches, root + "/at-once")
+    assert loaded.exceptAll(at_once).isEmpty() and at_once.exceptAll(loaded).isEmpty()
+    expected = current_rows(records, batches).select("id", "batch_id")
+    assert merged.select("id", "batch_id").exceptAll(expected).isEmpty()
