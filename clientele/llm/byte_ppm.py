@@ -23,8 +23,8 @@ from clientele.llm.common import Tally, join_by_size, stored, utf8
 
 ORDER = 5
 EDGE = 0xFF                                        # never occurs in UTF-8: text start and end
-MAX_CONTEXTS = 4_000_000                           # memory bound of the trie, in leaves
-MAX_COMMON_WORDS = 300_000                         # words whose counts travel to every task
+MAX_CONTEXTS = 1_000_000                           # memory bound of the trie, in leaves
+MAX_COMMON_WORDS = 200_000                         # words whose counts travel to every task
 CHUNK_BYTES = 1 << 19
 
 
@@ -58,9 +58,20 @@ def chunks(texts: list[bytes], size: int = CHUNK_BYTES):
 
 
 class KeyTable:
-    """Read-only hash table from integer keys to values, looked up array-wise."""
+    """Read-only hash table from integer keys to values, looked up array-wise.
+
+    Only the entries are pickled; each process builds its table when it needs it.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.entries = keys, values.astype(np.float32)
+        self.bits = 0
+
+    def __getstate__(self):
+        return {"entries": self.entries, "bits": 0}
+
+    def _build(self) -> None:
+        keys, values = self.entries
         self.bits = max(4, int(2 * len(keys)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
         self.values = np.zeros(1 << self.bits, np.float32)
@@ -70,7 +81,7 @@ class KeyTable:
             taken, first = np.unique(slots[left[free]], return_index=True)
             placed = left[free][first]
             self.keys[taken], self.values[taken] = keys[placed], values[placed]
-            left = np.setdiff1d(left, placed, assume_unique=True)
+            left = left[self.keys[slots[left]] != keys[left]]
             slots[left] = (slots[left] + 1) & (len(self.keys) - 1)
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
@@ -79,6 +90,8 @@ class KeyTable:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mask of the keys found, and their values (0 elsewhere)."""
+        if not self.bits:
+            self._build()
         slots = self._slots(keys)
         seen = self.keys[slots]
         found = seen == keys
