@@ -196,14 +196,14 @@ def score_texts(docs: DataFrame, training: DataFrame,
     counted by a join, so the vocabulary may grow without bound.
     """
     grams = stored(count_grams(training))
-    grams = grams.where(F.col("n") >= frequent_from(grams, MAX_CONTEXTS)).toPandas().sort_values("gram")
+    grams = grams.where(F.col("n") >= frequent_from(grams, MAX_CONTEXTS)).toArrow().to_pandas().sort_values("gram")
     model = ByteModel(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64))
     words = stored(count_words(training))
     texts = training.count()
     size, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = size + (texts > 0), tokens + texts
     least = frequent_from(words, MAX_COMMON_WORDS)
-    table = words.where(F.col("n") >= least).toPandas()
+    table = words.where(F.col("n") >= least).toArrow().to_pandas()
     counts = dict(zip(map(bytes, table["word"]), np.log10(table["n"].to_numpy(float) + 1).tolist()))
     shared = docs.sparkSession.sparkContext.broadcast((model, counts))
     extra = list(also or {})

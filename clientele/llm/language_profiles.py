@@ -71,7 +71,7 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> pd.DataFram
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     return (totals.withColumn("place", place - 1).where(F.col("place") < length)
-            .select("lang", "gram", "place").toPandas())
+            .select("lang", "gram", "place").toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, profiles: pd.DataFrame, length: int = PROFILE_LENGTH,

@@ -73,7 +73,7 @@ def _bin_counts(docs: DataFrame, gram: int) -> np.ndarray:
         return pd.DataFrame({"block": rows["block"][:1], "counts": [total.astype("<i8").tobytes()]})
 
     schema = "block int, counts binary"
-    rows = docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).toPandas()
+    rows = docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).toArrow().to_pandas()
     totals = np.zeros((BLOCKS, BLOCK_BINS), np.int64)
     for block, counts in zip(rows["block"], rows["counts"]):
         totals[block] = np.frombuffer(counts, "<i8")

@@ -179,7 +179,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     statistics = stored(document_statistics(docs))
     marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality is not null")
     known = statistics.select("doc_id", *SHARES).join(marks, "doc_id")
-    sample = bounded_sample(known, "doc_id", max_rows).toPandas().sort_values(["doc_id", *SHARES])
+    sample = bounded_sample(known, "doc_id", max_rows).toArrow().to_pandas().sort_values(["doc_id", *SHARES])
     signs = np.array([MONOTONIC.get(name, 0) for name in SHARES])
     trees = fit_trees(sample[SHARES].to_numpy(float), sample["quality"].to_numpy(float), signs)
     shared = docs.sparkSession.sparkContext.broadcast(trees)

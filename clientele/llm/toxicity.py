@@ -108,7 +108,7 @@ def _features(docs: DataFrame) -> list[np.ndarray]:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "features": [sorted(word_features(t)) for t in batch["text"]]})
 
-    rows = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, features array<int>").toPandas()
+    rows = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, features array<int>").toArrow().to_pandas()
     return [np.asarray(f) for f in rows.sort_values("doc_id")["features"]]
 
 
