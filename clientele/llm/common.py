@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.session import cut_lineage, ensure_checkpoint_dir
+from clientele.session import storage_root
 
 # A word is a run of characters other than ASCII white space.  On UTF-8 bytes
 # this is exactly what ``bytes.split()`` returns.
@@ -29,23 +31,17 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return cut_lineage(df)
-
-
-def stored_in_loop(df: DataFrame) -> DataFrame:
-    """Like :func:`stored`, for a job that joins its own results again and again.
+    """Write an intermediate result to the shared checkpoint folder and read it back.
 
-    A checkpointed table keeps the size that was estimated for it, and estimates
-    multiply with each join until planning takes minutes.  A cached table knows
-    its true size, so the checkpoint is taken from the cache.
+    As Parquet it takes a fraction of a checkpoint's disk, and the planner knows
+    its true size.  The folder goes when the driver's JVM ends.
     """
-    df = df.persist()
-    df.count()
-    out = stored(df)
-    df.unpersist()
-    return out
+    spark = df.sparkSession
+    path = f"{storage_root(spark)}/intermediate/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column,

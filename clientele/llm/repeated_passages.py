@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.llm.common import join_by_size, mix64, stored, utf8
@@ -67,13 +67,18 @@ def cut_positions(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return chosen[first], first, np.minimum(last, len(data) - length)
 
 
-def _phrases(docs: DataFrame, length: int) -> DataFrame:
-    """Every phrase of every text: doc_id, place (its number in the text), rank (a hash)."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With ``_doc``, a hash of id and text, so that ids may repeat or be missing."""
+    return docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
+
+
+def _phrases(texts: DataFrame, length: int) -> DataFrame:
+    """Every phrase of every text: _doc, place (its number in the text), rank (a hash)."""
     def run(batches):
         powers = inverses = np.ones(1, np.uint64)
         for batch in batches:
             ids, places, names = [], [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc, text in zip(batch["_doc"], batch["text"]):
                 data = np.frombuffer(utf8(text), np.uint8)
                 cuts, _, _ = cut_positions(data, length)
                 if len(cuts) < 2:
@@ -85,14 +90,13 @@ def _phrases(docs: DataFrame, length: int) -> DataFrame:
                 sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * powers[:len(data)]))
                 start, end = cuts[:-1], cuts[1:]
                 names.append(mix64((sums[end] - sums[start]) * inverses[start]) ^ (end - start).astype(np.uint64))
-                ids.append(np.full(len(start), doc_id, np.int64))
+                ids.append(np.full(len(start), doc, np.int64))
                 places.append(np.arange(len(start)))
             if ids:
-                yield pd.DataFrame({"doc_id": np.concatenate(ids), "place": np.concatenate(places),
+                yield pd.DataFrame({"_doc": np.concatenate(ids), "place": np.concatenate(places),
                                     "rank": np.concatenate(names).view(np.int64)})
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(
-        run, "doc_id long, place int, rank long")
+    return texts.mapInPandas(run, "_doc long, place int, rank long")
 
 
 def _repeated(ranked: DataFrame) -> DataFrame:
@@ -101,69 +105,67 @@ def _repeated(ranked: DataFrame) -> DataFrame:
     return join_by_size(ranked, shared, "rank", "left_semi", 16)
 
 
-def repeated_runs(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Positions at which a run of four phrases begins that also begins elsewhere."""
-    ranked = _repeated(_phrases(docs, length))
+def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Positions (_doc, place) at which a run of four phrases begins that also begins elsewhere."""
+    ranked = _repeated(_phrases(texts, length))
     for turn in range(DOUBLINGS):
         offset = 1 << turn
-        ranked = stored(ranked)
-        ahead = ranked.select("doc_id", (F.col("place") - offset).alias("place"), F.col("rank").alias("next"))
-        pairs = ranked.join(ahead, ["doc_id", "place"]).select(
-            "doc_id", "place", F.xxhash64("rank", "next").alias("rank"))
+        ahead = Window.partitionBy("_doc").orderBy("place").rangeBetween(offset, offset)
+        pairs = stored(ranked.withColumn("next", F.first("rank").over(ahead)).where("next is not null")
+                       .select("_doc", "place", F.xxhash64("rank", "next").alias("rank")))
         ranked = _repeated(pairs)
     return ranked
 
 
 def _with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Documents with the notes (structs) collected for each, as ``_notes``."""
-    grouped = stored(notes.groupBy("doc_id").agg(F.collect_set("note").alias("_notes")))
-    return join_by_size(docs, grouped, "doc_id", how, 64 + 32 * F.size("_notes"))
+    grouped = stored(notes.groupBy("_doc").agg(F.collect_set("note").alias("_notes")))
+    return join_by_size(docs, grouped, "_doc", how, 64 + 32 * F.size("_notes"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, start and count of string starts whose ``length`` bytes recur anywhere."""
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """_doc, start and count of string starts whose ``length`` bytes recur anywhere."""
     core = length - _window(length) + 1            # bytes that all strings served by a position share
 
     def whole(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["_notes"]):
+            for doc, text, places in zip(batch["_doc"], batch["text"], batch["_notes"]):
                 data = utf8(text)
                 cuts, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
                 for place in places:
                     cut, start, end = int(cuts[place]), int(first[place]), int(last[place])
                     if start <= end:
-                        rows.append((doc_id, xxhash.xxh3_64_intdigest(data[cut:cut + core]) - (1 << 63),
+                        rows.append((doc, xxhash.xxh3_64_intdigest(data[cut:cut + core]) - (1 << 63),
                                      start, end - start + 1,
                                      xxhash.xxh3_128_digest(data[start:end + length])))
-            yield pd.DataFrame(rows, columns=["doc_id", "core", "start", "count", "content"])
+            yield pd.DataFrame(rows, columns=["_doc", "core", "start", "count", "content"])
 
     def single(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, notes in zip(batch["doc_id"], batch["text"], batch["_notes"]):
+            for doc, text, notes in zip(batch["_doc"], batch["text"], batch["_notes"]):
                 data = utf8(text)
                 for note in notes:
                     for start in range(note["start"], note["start"] + note["count"]):
-                        rows.append((doc_id, start, note["lone"],
+                        rows.append((doc, start, note["lone"],
                                      xxhash.xxh3_128_digest(data[start:start + length])))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "lone", "content"])
+            yield pd.DataFrame(rows, columns=["_doc", "start", "lone", "content"])
 
-    texts = docs.select("doc_id", "text")
-    marked = _with_notes(texts, repeated_runs(docs, length).select("doc_id", F.col("place").alias("note")))
-    near = stored(marked.mapInPandas(whole, "doc_id long, core long, start int, count int, content binary"))
+    marked = _with_notes(texts, repeated_runs(texts, length).select("_doc", F.col("place").alias("note")))
+    near = stored(marked.mapInPandas(whole, "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "count")).alias("one")))
-    alike = near.join(kinds.where("n > 1").select("content").distinct(), "content", "left_semi").select("doc_id", "start", "count")
+        F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
+    alike = near.join(kinds.where("n > 1").select("content").distinct(), "content", "left_semi").select("_doc", "start", "count")
     # One of each kind is enough to find what differing surroundings share.
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
-    notes = open_.select("doc_id", F.struct("start", "count", "lone").alias("note"))
+    notes = open_.select("_doc", F.struct("start", "count", "lone").alias("note"))
     strings = stored(_with_notes(texts, notes).mapInPandas(
-        single, "doc_id long, start int, lone boolean, content binary"))
+        single, "_doc long, start int, lone boolean, content binary"))
     again = strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
     singles = (strings.where("lone").join(again, "content", "left_semi")
-               .select("doc_id", "start", F.lit(1).alias("count")))
+               .select("_doc", "start", F.lit(1).alias("count")))
     return alike.union(singles)
 
 
@@ -177,8 +179,9 @@ def _covered(size: int, notes, length: int) -> np.ndarray:
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    spans = repeated_spans(docs, length).select("doc_id", F.struct("start", "count").alias("note"))
-    return _with_notes(docs, spans, "left")
+    keyed = _keyed(docs)
+    spans = repeated_spans(keyed.select("_doc", "text"), length).select("_doc", F.struct("start", "count").alias("note"))
+    return _with_notes(keyed, spans, "left")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -207,7 +210,7 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Removes every byte covered by a ``length``-byte string that also starts anywhere
     else, judged on the input.  Null and short texts lose nothing.  A repeated row
-    repeats all its strings; rows without a doc_id are returned whole.
+    repeats all its strings; ids may repeat or be missing.
     """
     def run(batches):
         for batch in batches:
@@ -221,5 +224,5 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"]).assign(
                 doc_id=batch["doc_id"].astype("Int64").values)
 
-    return _with_spans(docs.select("doc_id", "text"), length).mapInPandas(
+    return _with_spans(docs.select("doc_id", "text"), length).drop("_doc").mapInPandas(
         run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
