@@ -156,15 +156,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     near = stored(marked.mapInPandas(whole, "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
-    alike = near.join(kinds.where("n > 1").select("content").distinct(), "content", "left_semi").select("_doc", "start", "count")
+    alike = join_by_size(near, kinds.where("n > 1").select("content").distinct(), "content", "left_semi", 32).select(
+        "_doc", "start", "count")
     # One of each kind is enough to find what differing surroundings share.
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
     notes = open_.select("_doc", F.struct("start", "count", "lone").alias("note"))
     strings = stored(_with_notes(texts, notes).mapInPandas(
         single, "_doc long, start int, lone boolean, content binary"))
-    again = strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content")
-    singles = (strings.where("lone").join(again, "content", "left_semi")
+    again = stored(strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content"))
+    singles = (join_by_size(strings.where("lone"), again, "content", "left_semi", 32)
                .select("_doc", "start", F.lit(1).alias("count")))
     return alike.union(singles)
 
