@@ -142,19 +142,17 @@ def similar_classes(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataFr
     doc_id.  Documents without words link with nothing.  Repeated rows are returned
     each; rows without a doc_id are left out.
     """
-    facts = stored(_describe(docs, gram, percent))
+    facts = stored(_describe(docs, gram, percent).withColumn("group_key", F.xxhash64("size", "prefix")))
     # Equal sets first: one stands for all.
     equal = stored(facts.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
-    sets = stored(join_by_size(facts.withColumnRenamed("doc_id", "id"), equal.select("id"), "id", "left_semi", 16)
-                  .dropDuplicates(["id"]).select("id", "size", "sketch", "prefix")
-                  .withColumn("group_key", F.xxhash64("size", "prefix")))
-    groups = sets.groupBy("group_key").agg(F.min("id").alias("id"), F.count("*").alias("members"))
+    sets = join_by_size(facts.withColumnRenamed("doc_id", "id"), equal.select("id"), "id", "left_semi", 16)
+    sketches = stored(sets.select("id", "size", "sketch", "group_key").dropDuplicates(["id"]))
+    groups = stored(sketches.groupBy("group_key").agg(F.min("id").alias("id"), F.count("*").alias("members")))
     heads = join_by_size(sets, groups.select("id"), "id", "left_semi", 16)
     tokens = heads.select("group_key", F.explode("prefix").alias("token"))
     shared = stored(tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"))
     found = join_by_size(tokens, shared, "token", "inner", 16)
     # Expand groups to members; members of one group share its key as well.
-    sketches = sets.drop("prefix")
     own = groups.where("members > 1").select("group_key", F.col("group_key").alias("token"))
     buckets = stored(found.select("group_key", "token").union(own)
                      .join(sketches, "group_key").select("token", "id"))
@@ -165,7 +163,7 @@ def similar_classes(docs: DataFrame, gram: int = 5, percent: int = 80) -> DataFr
         """The pairs whose whole sets are similar; only theirs are read."""
         pairs = stored(pairs)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        whole = stored(_sets(docs, ends, gram))
+        whole = _sets(docs, ends, gram)
         both = pairs.join(_renamed(whole, "a"), "a").join(_renamed(whole, "b"), "b")
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         union = F.size("grams_a") + F.size("grams_b") - common
