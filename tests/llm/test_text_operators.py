@@ -96,6 +96,16 @@ def test_repeated_passages_equal_brute_force(docs, empty, texts):
     assert repeated_passages.removal_report(empty).count() == 0
 
 
+def test_repeated_passages_with_repeated_and_missing_ids(spark):
+    """Ids don't identify texts here: two texts share one, two rows have none."""
+    rng = random.Random(5)
+    shared, *alone = ["".join(rng.choices("abcdef ", k=1200)) for _ in range(4)]
+    rows = [(1, alone[0]), (1, alone[1] + shared), (None, shared + alone[2]), (None, None), (2, "short"), (2, "short")]
+    got = repeated_passages.removal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got) == [
+        (0, 0, 0, 0), (0, 2400, 1200, 1), (1, 1200, 0, 0), (1, 2400, 1200, 1), (2, 5, 0, 0), (2, 5, 0, 0)]
+
+
 def test_byte_bpe_round_trip_equals_library(docs, texts):
     tiktoken = pytest.importorskip("tiktoken")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
