@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientele.session import cut_lineage
+
 # Rows of a narrow dimension (a manifest, a reference table) that fit
 # comfortably in every executor's memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows of per-group parameters (quartiles, bin edges) that are broadcast.
+MAX_PARAMETER_ROWS = 100_000
 
 
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -53,14 +57,6 @@ def attach_rows(df: DataFrame, small: DataFrame) -> DataFrame:
     return df.withColumn("_row", F.explode(packed)).select(*df.columns, "_row.*")
 
 
-def attach(df: DataFrame, *others: DataFrame, key="id", how: str = "left") -> DataFrame:
-    """Left-join attribute tables onto ``df`` by key, in order."""
-    out = df
-    for other in others:
-        out = out.join(other, key, how)
-    return out
-
-
 def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null matches null (grouping semantics).
 
@@ -74,3 +70,14 @@ def join_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> Da
                            *[c for c in right.columns if c not in keys])
     cond = [left[k].eqNullSafe(renamed[f"_key_{k}"]) for k in keys]
     return left.join(renamed, cond, how).drop(*[f"_key_{k}" for k in keys])
+
+
+def join_parameters(rows: DataFrame, params: DataFrame, keys) -> DataFrame:
+    """Attach each group's parameters to its rows, which stay where they are.
+
+    The parameters are worked out first.  Up to ``MAX_PARAMETER_ROWS`` of them are
+    broadcast, so a group with most of the rows is never sent to one task; more
+    of them are joined by a shuffle.
+    """
+    params = cut_lineage(params)
+    return join_keys(rows, F.broadcast(params) if is_small(params, MAX_PARAMETER_ROWS) else params, keys)

@@ -35,6 +35,8 @@ RIDGE_ALPHA = 1.0
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_SEED = 42
+ROWS_PER_PARTITION = 5_000
+MAX_MODEL_PARTITIONS = 2_000
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -128,10 +130,11 @@ def model_input(df: DataFrame) -> DataFrame:
     """Persist a model table hash-partitioned and sorted by id.
 
     Fits read it many times (one pass per tree level, one fit per
-    elimination round); a fixed partitioning and row order also make a
-    seeded forest repeat exactly.
+    elimination round).  The number of partitions follows from the number of
+    rows alone, so a seeded forest repeats exactly on a cluster of any size.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    df = _persist(df)
+    parts = min(MAX_MODEL_PARTITIONS, 1 + df.count() // ROWS_PER_PARTITION)
     return _persist(df.repartition(parts, KEY).sortWithinPartitions(KEY))
 
 

@@ -2,7 +2,7 @@
 
 Some sources deliver the customer profile as a single headered CSV with
 marketing-style column names and a padded income header.  This reader
-declares the schema instead of inferring it, strips header padding, maps
+declares the types instead of inferring them, strips header padding, maps
 the names to the library's snake_case ones, parses income text and the
 enrollment date (in an explicit pattern, since a pattern cannot be
 inferred reliably), and returns a frame shaped like the current-customers
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clientele.functions.text import clean_code, parse_income, strip_ws
 from clientele.operators.columns import rename_columns
@@ -53,37 +52,19 @@ _INT = {"accepted_cmp3", "accepted_cmp4", "accepted_cmp5", "accepted_cmp1", "acc
         "response", "complain"}
 
 
-def csv_schema(header: list[str]) -> T.StructType:
-    """Schema for the header as delivered (padding kept), by library type."""
-    fields = []
-    for raw in header:
-        name = CSV_COLUMNS.get(raw.strip())
-        if name in _TEXT or name is None:
-            kind = T.StringType()
-        elif name in _INT:
-            kind = T.IntegerType()
-        else:
-            kind = T.LongType()
-        fields.append(T.StructField(raw, kind))
-    return T.StructType(fields)
-
-
-def read_customers_csv(spark: SparkSession, path: str, date_format: str,
-                       header: list[str] | None = None) -> DataFrame:
+def read_customers_csv(spark: SparkSession, path: str, date_format: str) -> DataFrame:
     """Read the customer CSV export at ``path`` into cleaned, typed columns.
 
-    ``header`` lists the delivered column names in order (default: the
-    export's standard order with the padded income header).  Income text
-    becomes a number or null; text attributes are trimmed, country codes
-    upper-cased; ``enrollment_date`` is parsed with ``date_format``.
+    Columns are found by the names in the file's header, in any order; columns
+    that the library doesn't know are left out, and a missing one is an error.
+    Numbers that can't be read become null.  Income text becomes a number or
+    null; text attributes are trimmed, country codes upper-cased;
+    ``enrollment_date`` is parsed with ``date_format``.
     """
-    header = header or [" Income " if c == "Income" else c for c in CSV_COLUMNS]
-    raw = spark.read.csv(path, header=True, schema=csv_schema(header), enforceSchema=True)
-    named = rename_columns(raw, CSV_COLUMNS)
+    named = rename_columns(spark.read.csv(path, header=True), CSV_COLUMNS)
     exprs = {"income": parse_income("income"), "education": strip_ws("education"),
-             "marital_status": strip_ws("marital_status"), "country": clean_code("country"),
-             "enrollment_date": F.try_to_date(F.col("dt_customer"), date_format)}
-    cols = [c for c in named.columns]
-    out = named.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in cols],
-                       exprs["enrollment_date"].alias("enrollment_date"))
-    return out.drop("dt_customer")
+             "marital_status": strip_ws("marital_status"), "country": clean_code("country")}
+    numbers = [c for c in CSV_COLUMNS.values() if c not in _TEXT]
+    exprs |= {c: F.col(c).try_cast("int" if c in _INT else "long") for c in numbers}
+    return named.select(*[exprs[c].alias(c) for c in CSV_COLUMNS.values() if c in exprs],
+                        F.try_to_date(F.col("dt_customer"), date_format).alias("enrollment_date"))

@@ -19,9 +19,10 @@ def test_csv_round_trip(spark, sf0001):
                               back_names.get("dt_customer" if c == "enrollment_date" else c))
         for c in cur.columns])
     folder = os.path.join(tempfile.mkdtemp(prefix="clientele-csv-"), "customers")
+    # Another column order, and two columns that the library doesn't know.
+    text = text.select(F.lit(3).alias("Z_CostContact"), *reversed(text.columns), F.lit(11).alias("Z_Revenue"))
     text.write.option("header", True).csv(folder)
-    header = text.columns
-    got = read_customers_csv(spark, folder, "M/d/yy", header=header)
+    got = read_customers_csv(spark, folder, "M/d/yy")
     expected = cur.withColumn("income", F.round("income", 2))
     cols = expected.columns
     assert sorted(got.select(*cols).collect()) == sorted(expected.collect())

@@ -185,6 +185,9 @@ def test_trend_band_brackets_fit(spark):
     rng = np.random.default_rng(6)
     x = rng.integers(20, 80, 300).astype(float)
     pdf = pd.DataFrame({"g": "a", "id": np.arange(300), "x": x, "y": 1000 + 30 * x + rng.normal(0, 200, 300)})
-    band = trend_band(spark.createDataFrame(pdf), "x", "y", ["g"], "id", replicates=200, seed=1).toPandas()
+    df = spark.createDataFrame(pdf)
+    band = trend_band(df, "x", "y", ["g"], "id", replicates=200, seed=1).orderBy("point").toPandas()
+    again = trend_band(df.repartition(7), "x", "y", ["g"], "id", replicates=200, seed=1).orderBy("point").toPandas()
+    np.testing.assert_allclose(band[["lower", "upper"]], again[["lower", "upper"]], rtol=1e-9)
     assert len(band) == 100
     assert (band.lower <= band.fit + 1e-9).all() and (band.fit <= band.upper + 1e-9).all()
