@@ -116,12 +116,12 @@ def test_snapshot_stream_restarts_without_loss(spark, tables):
     # First run sees the first two files only; a second run resumes.
     for seq, bid in enumerate(order[:2]):
         records.where(F.col("batch_id") == bid).coalesce(1).write.parquet(f"{landing}/seq={seq:03d}")
-    q = S.start_snapshot_stream(S.read_landed_records(spark, landing), batches, root, with_report=True)
+    q = S.start_snapshot_stream(S.read_landed_records(spark, landing), lambda: batches, root, with_report=True)
     q.processAllAvailable()
     q.stop()
     for seq, bid in enumerate(order[2:], start=2):
         records.where(F.col("batch_id") == bid).coalesce(1).write.parquet(f"{landing}/seq={seq:03d}")
-    q = S.start_snapshot_stream(S.read_landed_records(spark, landing), batches, root, with_report=True)
+    q = S.start_snapshot_stream(S.read_landed_records(spark, landing), lambda: batches, root, with_report=True)
     q.processAllAvailable()
     q.stop()
     expected = current_rows(records, batches)
@@ -137,7 +137,7 @@ def test_intake_stream_counts_distinct(spark, tables):
     landing = tempfile.mkdtemp(prefix="clientele-intake-")
     _land(records, batches, landing)
     root = _root("intake")
-    q = S.start_intake_stream(S.read_landed_records(spark, landing), batches, root)
+    q = S.start_intake_stream(S.read_landed_records(spark, landing), lambda: batches, root)
     q.processAllAvailable()
     q.stop()
     out = {r.delivery_date: (r.batches, r.rows, r.customers) for r in S.read_intake(spark, root).collect()}
@@ -164,3 +164,33 @@ def test_batch_listed_before_its_file_is_loaded_later(spark, tables):
     assert loaded.exceptAll(at_once).isEmpty() and at_once.exceptAll(loaded).isEmpty()
     expected = current_rows(records, batches).select("id", "batch_id")
     assert merged.select("id", "batch_id").exceptAll(expected).isEmpty()
+
+
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_streams_wait_for_batches_listed_after_their_file(spark, tables, monkeypatch, compact_every):
+    monkeypatch.setattr(S, "COMPACT_EVERY", compact_every)
+    records, batches = tables
+    landing = tempfile.mkdtemp(prefix="clientele-late-manifest-")
+    snapshot, intake = _root("late-snapshot"), _root("late-intake")
+    listed = [10]
+    manifest = lambda: batches.where(F.col("batch_id").isin(listed))
+    stream = lambda: S.read_landed_records(spark, landing)
+    records.where("batch_id = 10").coalesce(1).write.parquet(f"{landing}/seq=0")
+    running = [S.start_snapshot_stream(stream(), manifest, snapshot, with_report=True),
+               S.start_intake_stream(stream(), manifest, intake)]
+    for seq, (landed, then_listed) in enumerate([(11, 10), (12, 12), (13, 13)], start=1):
+        if landed == 13:
+            listed.append(11)                      # two files after its own
+        listed.append(then_listed)
+        records.where(F.col("batch_id") == landed).coalesce(1).write.parquet(f"{landing}/seq={seq}")
+        for query in running:
+            query.processAllAvailable()
+    for query in running:
+        query.stop()
+    expected = current_rows(records, batches)
+    assert sorted(S.read_stream_snapshot(spark, snapshot).collect()) == sorted(expected.collect())
+    report = {r.country: r.customers for r in S.read_stream_acceptance(spark, snapshot).collect()}
+    assert report == {r["country"]: r["count"] for r in
+                      expected.where("country IS NOT NULL").groupBy("country").count().collect()}
+    days = {r.delivery_date.day: (r.batches, r.rows, r.customers) for r in S.read_intake(spark, intake).collect()}
+    assert days == {2: (1, 5, 4), 3: (1, 2, 2), 4: (1, 4, 4), 5: (1, 1, 1)}
