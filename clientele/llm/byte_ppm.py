@@ -4,8 +4,10 @@ A trie of byte contexts holds how often each byte followed each context of up
 to five bytes, counted over all training text.  A byte is coded in the longest
 context that knows it.  Each context left on the way costs its escape
 probability, and the bytes it knows are excluded from the shorter context's
-distribution.  Since the counts are fixed, both are worked out once per
-context, and scoring is a few table look-ups per byte.
+distribution.  Since the counts are fixed, scores are worked out once per
+gram (a context and the byte after it), in Spark.  The most frequent grams reach
+every task with their scores and all others are joined to the texts that hold them,
+so the trie may grow with the training text without bound.
 
 A unigram word model with add-one smoothing serves as the baseline.
 """
@@ -16,14 +18,14 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.llm.common import Tally, join_by_size, stored, utf8
+from clientele.llm.common import Tally, stored, utf8
 
 ORDER = 5
 EDGE = 0xFF                                        # never occurs in UTF-8: text start and end
-MAX_CONTEXTS = 1_000_000                           # memory bound of the trie, in leaves
+MAX_COMMON_GRAMS = 2_000_000                       # grams whose scores travel to every task
 MAX_COMMON_WORDS = 200_000                         # words whose counts travel to every task
 CHUNK_BYTES = 1 << 19
 
@@ -64,7 +66,7 @@ class KeyTable:
     """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.entries = keys, values.astype(np.float32)
+        self.entries = keys, values
         self.bits = 0
 
     def __getstate__(self):
@@ -74,7 +76,7 @@ class KeyTable:
         keys, values = self.entries
         self.bits = max(4, int(2 * len(keys)).bit_length())
         self.keys = np.full(1 << self.bits, -1, np.int64)
-        self.values = np.zeros(1 << self.bits, np.float32)
+        self.values = np.zeros(1 << self.bits)
         slots, left = self._slots(keys), np.arange(len(keys))
         while len(left):
             free = self.keys[slots[left]] == -1
@@ -101,49 +103,45 @@ class KeyTable:
             seen = self.keys[slots[open_]]
             found[open_] = seen == keys[open_]
             open_ = open_[(seen != keys[open_]) & (seen != -1)]
-        return found, np.where(found, self.values[slots], np.float32(0))
-
-
-class ByteModel:
-    """Per context length: log10 probability of known bytes, and of leaving the context."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self.known, self.leaving = [], []
-        shorter = None
-        for length in range(ORDER + 1):
-            keys, places = np.unique(grams & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
-            n = np.bincount(places, weights=counts, minlength=len(keys))
-            contexts, of = np.unique(keys >> 8, return_inverse=True)
-            distinct = np.bincount(of, minlength=len(contexts))
-            total = np.bincount(of, weights=n, minlength=len(contexts)) + distinct
-            chance = n / total[of]
-            below = (np.full(len(keys), 1 / 256) if shorter is None else
-                     shorter[1][np.searchsorted(shorter[0], keys & ((1 << 8 * length) - 1))])
-            unexcluded = 1 - np.bincount(of, weights=below, minlength=len(contexts))
-            self.known.append(KeyTable(keys, np.log10(chance)))
-            self.leaving.append(KeyTable(contexts, np.log10(
-                distinct / total / np.maximum(unexcluded, 1e-9))))
-            shorter = keys, chance
-
-    def log10_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """Of the last byte of each gram, given the bytes before it."""
-        out = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for length in range(ORDER, -1, -1):
-            keys = grams[left] & ((1 << 8 * (length + 1)) - 1)
-            found, value = self.known[length].look_up(keys)
-            out[left] += value
-            left, keys = left[~found], keys[~found]
-            if not len(left):
-                return out
-            out[left] += self.leaving[length].look_up(keys >> 8)[1]
-        out[left] -= np.log10(256)
-        return out
-
-
-def frequent_from(counts: DataFrame, rows: int) -> int:
+        return found, np.where(found, self.values[slots], 0.0)
+
+
+def score_grams(counts: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of each gram, given the bytes before it.
+
+    ``counts`` has for each gram ``n``, how often it occurs in training (0
+    if it is only to be scored), and ``uses``.  Returns gram, n, uses and score.
+    Goes from the shortest context to the longest; a context is followed by 256
+    different bytes at most, and so many contexts share the next shorter one.
+    """
+    scores = None
+    context = Window.partitionBy("context")
+    known = F.col("n") > 0
+    for length in range(ORDER + 1):
+        gram = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+        level = counts.groupBy(gram.alias("gram")).agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+        level = level.withColumn("context", F.shiftright("gram", 8))
+        if scores is None:
+            level = level.withColumns({"below": F.lit(1 / 256), "shorter": F.lit(-float(np.log10(256)))})
+        else:
+            level = level.withColumn("end", F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1))).join(
+                scores.select(F.col("gram").alias("end"), F.col("chance").alias("below"),
+                              F.col("score").alias("shorter")), "end")
+        level = level.withColumns({"distinct": F.count_if(known).over(context),
+                                   "excluded": F.sum(F.when(known, F.col("below")).otherwise(0.0)).over(context),
+                                   "total": F.sum("n").over(context)})
+        total = F.col("total") + F.col("distinct")
+        leaving = F.when(F.col("distinct") > 0, F.log10(
+            F.col("distinct") / total / F.greatest(1 - F.col("excluded"), F.lit(1e-9)))).otherwise(0.0)
+        level = level.withColumn("chance", F.when(known, F.col("n") / total).otherwise(0.0))
+        scores = level.select("gram", "n", "uses", "chance", F.when(known, F.log10("chance"))
+                              .otherwise(leaving + F.col("shorter")).alias("score"))
+    return scores.drop("chance")
+
+
+def frequent_from(counts: DataFrame, rows: int, n: str = "n") -> int:
     """Smallest power of two that at most ``rows`` of the counts ``n`` reach."""
-    sizes = (counts.groupBy(F.length(F.bin("n")).alias("bits")).count()
+    sizes = (counts.groupBy(F.length(F.bin(n)).alias("bits")).count()
              .orderBy(F.desc("bits")).collect())
     least, total = 1 << 62, 0
     for size in sizes:
@@ -192,12 +190,15 @@ def score_texts(docs: DataFrame, training: DataFrame,
     only.  Rows that repeat a doc_id are scored as one document.  With no
     training text all bytes are equally likely.
 
-    Counts of the most frequent words reach every task; all other words are
-    counted by a join, so the vocabulary may grow without bound.
+    Counts of the most frequent words and scores of the most frequent grams reach
+    every task; all others are joined, so vocabulary and trie may grow without bound.
     """
-    grams = stored(count_grams(training))
-    grams = grams.where(F.col("n") >= frequent_from(grams, MAX_CONTEXTS)).toArrow().to_pandas().sort_values("gram")
-    model = ByteModel(grams["gram"].to_numpy(np.int64), grams["n"].to_numpy(np.int64))
+    learned = count_grams(training).withColumn("uses", F.lit(0).cast("long"))
+    wanted = count_grams(docs).select("gram", F.lit(0).cast("long").alias("n"), F.col("n").alias("uses"))
+    grams = stored(score_grams(stored(learned.union(wanted))).where("uses > 0"))
+    often = frequent_from(grams, MAX_COMMON_GRAMS, "uses")
+    common = grams.where(F.col("uses") >= often).select("gram", "score").toArrow().to_pandas()
+    model = KeyTable(common["gram"].to_numpy(np.int64), common["score"].to_numpy(float))
     words = stored(count_words(training))
     texts = training.count()
     size, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -219,29 +220,34 @@ def score_texts(docs: DataFrame, training: DataFrame,
                 rare = [w for w in words if w not in counts]
                 known = sum(counts[w] for w in words if w in counts) if len(rare) < len(words) else 0.0
                 rows.append((len(words) + 1, len(words) - len(rare), end + known, rare))
-            scores = []
+            scores, rare_grams = [], []
             for group in chunks(texts):
-                values = model.log10_probabilities(byte_grams(group))
-                ends = np.cumsum([len(t) + 1 for t in group])
-                scores.append(np.add.reduceat(values, np.concatenate([[0], ends[:-1]])))
+                grams = byte_grams(group)
+                found, values = model.look_up(grams)
+                starts = np.cumsum([0, *(len(t) + 1 for t in group[:-1])])
+                scores.append(np.add.reduceat(values, starts))
+                missing = np.flatnonzero(~found)
+                rare_grams += np.split(grams[missing], np.searchsorted(missing, starts[1:]))
             out = pd.DataFrame(rows, columns=["n_tokens", "n_common", "log_counts", "rare"], index=batch.index)
-            yield pd.concat([batch, out], axis=1).assign(score=np.concatenate([*scores, np.zeros(0)]))
+            yield pd.concat([batch, out], axis=1).assign(
+                score=np.concatenate([*scores, np.zeros(0)]), rare_grams=rare_grams)
 
     chosen = docs.select("doc_id", "text", *[c.alias(n) for n, c in (also or {}).items()])
     schema = ", ".join([*(f"`{n}` {t}" for n, t in chosen.drop("text").dtypes), "n_tokens long",
-                        "n_common long", "log_counts double", "rare array<binary>", "score double"])
+                        "n_common long", "log_counts double", "rare array<binary>", "score double", "rare_grams array<long>"])
     scored = stored(chosen.mapInPandas(run, schema))
-    rare = (scored.select("doc_id", F.explode("rare").alias("word"))
-            .join(words.where(F.col("n") < least), "word")
-            .groupBy("doc_id").agg(F.count("*").alias("n_rare"),
-                                   F.sum(F.log10(F.col("n") + 1.0)).alias("log_rare")))
-    whole = scored.groupBy("doc_id").agg(
-        *[F.first(c).alias(c) for c in extra],
-        *[F.sum(c).alias(c) for c in ("n_tokens", "n_common", "log_counts", "score")],
-        F.count("*").alias("ends"))
-    known = F.col("n_common") + F.coalesce("n_rare", F.lit(0)) + (F.col("ends") if texts else F.lit(0))
-    base = (F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-            - F.col("n_tokens") * float(np.log10(tokens + distinct + 1)))
-    return join_by_size(whole, rare, "doc_id", "left", 24, 8 << 20).select(
+    rare_words = (scored.select("doc_id", F.explode("rare").alias("word"))
+                  .join(words.where(F.col("n") < least), "word")
+                  .select("doc_id", F.lit(1).alias("n_common"), F.log10(F.col("n") + 1.0).alias("log_counts")))
+    rare_grams = (scored.select("doc_id", F.explode("rare_grams").alias("gram"))
+                  .join(grams.where(F.col("uses") < often).select("gram", "score"), "gram").select("doc_id", "score"))
+    whole = (scored.drop("rare", "rare_grams").withColumn("ends", F.lit(1))
+             .unionByName(rare_words, allowMissingColumns=True).unionByName(rare_grams, allowMissingColumns=True)
+             .groupBy("doc_id").agg(
+                 *[F.first(c, ignorenulls=True).alias(c) for c in extra],
+                 *[F.sum(c).alias(c) for c in ("n_tokens", "n_common", "log_counts", "score", "ends")]))
+    known = F.col("n_common") + (F.col("ends") if texts else F.lit(0))
+    base = F.col("log_counts") - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))
+    return whole.select(
         "doc_id", *extra, "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         base.alias("base_score"), "score")

@@ -136,7 +136,7 @@ def test_fingerprints(docs, empty, texts):
     assert winnowing.compare_with_edits(empty).count() == 0
 
 
-def test_word_model_and_normalised_byte_model(docs, texts):
+def test_word_model_and_normalised_byte_model(spark, docs, texts):
     words = Counter(w for t in texts for w in as_bytes(t).lower().split())
     total, distinct = sum(words.values()) + len(texts), len(words) + 1
     got = {r["doc_id"]: r for r in byte_ppm.score_texts(docs, docs).collect()}
@@ -146,9 +146,46 @@ def test_word_model_and_normalised_byte_model(docs, texts):
         assert got[i]["base_score"] == pytest.approx(base - (len(tokens) + 1) * np.log10(total + distinct + 1))
         assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(tokens) + 1,) * 2
     grams, counts = np.unique(byte_ppm.byte_grams([as_bytes(t) for t in texts]), return_counts=True)
-    model = byte_ppm.ByteModel(grams, counts)
     following = (np.int64(int.from_bytes(b"abcde", "big")) << 8) | np.arange(256)
-    assert (10 ** model.log10_probabilities(following)).sum() == pytest.approx(1, abs=1e-5)
+    rows = [(g, n, 0) for g, n in zip(grams.tolist(), counts.tolist())] + [(g, 0, 1) for g in following.tolist()]
+    scored = byte_ppm.score_grams(spark.createDataFrame(rows, "gram long, n long, uses long")).where("uses > 0").collect()
+    assert len(scored) == 256 and sum(10 ** r["score"] for r in scored) == pytest.approx(1, abs=1e-5)
+
+
+def byte_model_by_hand(training, order=5):
+    """Score of a text by partial matches, from nested dictionaries over the whole training text."""
+    edge, known = b"\xff", {}
+    for text in training:
+        data = edge * order + text + edge
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                known.setdefault(data[i - k:i], Counter())[data[i]] += 1
+
+    def chance(context, byte):
+        return known[context][byte] / (known[context].total() + len(known[context]))
+
+    def log10(context, byte):
+        seen = known.get(context, {})
+        if byte in seen:
+            return np.log10(chance(context, byte))
+        below = sum(chance(context[1:], b) if context else 1 / 256 for b in seen)
+        leave = np.log10(len(seen) / (seen.total() + len(seen)) / (1 - below)) if seen else 0
+        return leave + (log10(context[1:], byte) if context else -np.log10(256))
+
+    def score(text):
+        data = edge * order + text + edge
+        return sum(log10(data[i - order:i], data[i]) for i in range(order, len(data)))
+
+    return score
+
+
+@pytest.mark.parametrize("common", [2_000_000, 40])
+def test_byte_model_keeps_every_context(docs, texts, monkeypatch, common):
+    """Scores rest on all contexts, however few of them fit into a task's memory."""
+    monkeypatch.setattr(byte_ppm, "MAX_COMMON_GRAMS", common)
+    by_hand = byte_model_by_hand([as_bytes(t).lower() for t in texts[:30]])
+    got = {r["doc_id"]: r["score"] for r in byte_ppm.score_texts(docs, docs.where("doc_id < 30")).collect()}
+    assert got == {i: pytest.approx(by_hand(as_bytes(t).lower())) for i, t in enumerate(texts)}
 
 
 def test_language_identification(spark):
