@@ -28,6 +28,9 @@ MODEL_FOLDS, MODEL_HELD_OUT = 7, 2
 # Host and path rules for crawled pages; everything else is judged by template.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+# Trades whose sites are not worth crawling, as words of a page or of its address.
+POOR_TRADES = r"(?i)\b(casinos?|poker|jackpots?|bets|betting|pills|viagra|porn|adult|escorts?|ads)\b"
+
 # Target mix: prose over tables, and languages evened out.  The weights of
 # siblings are relative; a source without an entry has weight 1.
 MIX_WEIGHTS = {"prose": 9.0, "table": 1.0, "prose/en": 4.0, "prose/de": 2.0, "prose/fr": 2.0, "prose/es": 2.0}
@@ -96,10 +99,12 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each crawled URL, by rule or by learned template.
 
-    Pages with five or more runs of junk symbols are the known poor ones.
+    Pages that name a trade of ``POOR_TRADES`` or have five or more runs of junk
+    symbols are the known poor ones.
     """
     junk = F.regexp_count("html", F.lit(r"[#*$%&]{3}"))
-    return url_templates.judge_urls(read_text_table(spark, data_dir, "pages"), URL_RULES, junk >= 5)
+    return url_templates.judge_urls(read_text_table(spark, data_dir, "pages"), URL_RULES,
+                                    (junk >= 5) | F.col("html").rlike(POOR_TRADES))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Where no rule fits, a page is judged by its template.  Per host, a tree of path
 segments is grown level by level.  A branch keeps its own name only if a node
 has few children and the branch's share of poor pages differs significantly
 from that of its parent; all other branches merge into a wildcard.  A template is
-blocked if its purity, the smoothed share of good pages, is too low.
+blocked if its purity, the smoothed share of good pages, is far below that of all
+pages.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ MAX_CHILDREN = 50
 MAX_DEPTH = 6
 SIGNIFICANT_Z = 3.0
 PRIOR_PAGES = 20.0
-LEAST_PURITY = 0.5
+POOR_ODDS = 3.0                                    # of a blocked template, over those of all pages
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -92,7 +93,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], poor: Column) -> DataFra
     rule = matching_rule(F.col("host"), F.col("path"), rules)
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()],
                          F.lit(None).cast("string"))
-    learned = F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")
+    # Odds are compared without a division: all pages may be good, or none.
+    poorer = (1 - F.col("purity")) * prior > POOR_ODDS * F.col("purity") * (1 - prior)
+    learned = F.when(poorer | (F.col("purity") == 0), "block").otherwise("allow")
     return (join_by_size(judged, purity, ["host", "template"], "left", 300)
             .withColumn("rule", rule).withColumn("verdict", F.coalesce(by_rule, learned))
             .select("page_id", "host", "path", "rule", "verdict", "template", "purity"))

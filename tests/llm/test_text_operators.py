@@ -24,6 +24,7 @@ from clientele.llm import (
     url_templates,
     winnowing,
 )
+from clientele.llm.queries import page_verdicts
 
 SCHEMA = "doc_id long, text string, lang string, source string, Notes string"
 
@@ -247,3 +248,12 @@ def test_url_rules_and_templates(spark):
     assert (got[0]["host"], got[0]["path"], got[4]["host"], got[7]["path"]) == ("a.net", "/x", "", "")
     assert {got[8 + i]["verdict"] for i in range(60)} == {"allow"}
     assert {got[68 + i]["verdict"] for i in range(60)} == {"block"}
+
+
+def test_learned_verdicts_block_sites_of_poor_trades(spark, tmp_path):
+    """A small site is blocked if it is much poorer than all pages together."""
+    rows = [(f"http://{'free-bets' if i % 20 == 0 else f'site{i % 7}'}.example.com/en/{i}", i) for i in range(400)]
+    rows = [(i, url, f"<p>text</p><footer>{url.split('/')[2]}</footer>") for url, i in rows]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {(r["host"], r["verdict"]) for r in page_verdicts(spark, str(tmp_path)).collect()}
+    assert got == {("free-bets.example.com", "block"), *((f"site{i}.example.com", "allow") for i in range(7))}
