@@ -1,9 +1,9 @@
 """URL filtering by host and path rules, then by learned path templates.
 
 Where no rule fits, a page is judged by its template.  Per host, a tree of path
-segments is grown level by level.  A branch keeps its own name only if a node
-has few children and the branch's share of poor pages differs significantly
-from that of its parent; all other branches merge into a wildcard.  A template is
+segments is grown level by level.  A branch keeps its own name if it has enough
+labelled pages and its share of poor ones differs significantly from that of its
+parent; all other branches merge into a wildcard.  A template is
 blocked if its purity, the smoothed share of good pages, is far below that of all
 pages.
 """
@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm.common import join_by_size, stored
 
-MAX_CHILDREN = 50
-MAX_DEPTH = 6
+LEAST_PAGES = 20                                   # labelled ones, of a branch with its own name
 SIGNIFICANT_Z = 3.0
 PRIOR_PAGES = 20.0
 POOR_ODDS = 3.0                                    # of a blocked template, over those of all pages
@@ -48,29 +47,31 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def path_templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` to pages with host, path and poor (true, false or null).
 
-    Every level costs one aggregation over narrow rows.  Segments beyond
-    ``MAX_DEPTH`` stay together in the last one.
+    Every level costs one aggregation over narrow rows.  Growth ends, at any depth,
+    when no node is left that has both good and poor pages and enough of them.
     """
-    segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/", MAX_DEPTH)
-    pages = pages.withColumn("segments", segments).withColumn("template", F.lit(""))
-    for level in range(MAX_DEPTH):
-        child = F.get("segments", F.lit(level))
-        branches = (pages.where(child.isNotNull()).groupBy("host", "template", child.alias("child"))
-                    .agg(F.count("poor").alias("n"), F.sum(F.col("poor").cast("int")).alias("bad")))
-        nodes = branches.groupBy("host", "template").agg(
-            F.count("*").alias("children"), F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+    segments = F.split(F.regexp_replace("path", "^/|/$", ""), "/")
+    pages = pages.withColumn("template", F.lit(""))
+    node, level = ["host", "template"], 0
+    while True:
+        child = F.get(segments, F.lit(level))
+        branches = stored(pages.where(child.isNotNull()).groupBy(*node, child.alias("child"))
+                          .agg(F.count("poor").alias("n"), F.sum(F.col("poor").cast("int")).alias("bad")))
+        nodes = stored(branches.groupBy(*node).agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
+                       .where(f"all_n >= {LEAST_PAGES} and all_bad > 0 and all_bad < all_n"))
+        if nodes.isEmpty():
+            rest = F.repeat(F.lit("/*"), F.greatest(F.size(segments) - level, F.lit(0)))
+            return pages.withColumn("template", F.concat("template", rest))
         rate = F.col("all_bad") / F.col("all_n")
         gap = F.abs(F.col("bad") / F.col("n") - rate)
-        distinct = ((F.col("n") > 0) & (rate > 0) & (rate < 1)
-                    & (gap > SIGNIFICANT_Z * F.sqrt(rate * (1 - rate) / F.col("n"))))
-        named = stored(branches.where("n > 0").join(nodes.where(f"children <= {MAX_CHILDREN} and all_n > 0"),
-                                     ["host", "template"])
-                       .where(distinct).select("host", "template", "child", F.lit(True).alias("named")))
-        pages = join_by_size(pages.withColumn("child", child), named, ["host", "template", "child"], "left", 500)
+        distinct = gap > SIGNIFICANT_Z * F.sqrt(rate * (1 - rate) / F.col("n"))
+        named = stored(join_by_size(branches.where(f"n >= {LEAST_PAGES}"), nodes, node, "inner", 300)
+                       .where(distinct).select(*node, "child", F.lit(True).alias("named")))
+        pages = join_by_size(pages.withColumn("child", child), named, [*node, "child"], "left", 500)
         step = F.when(F.col("named"), F.col("child")).otherwise(F.lit("*"))
-        pages = pages.withColumn("template", F.when(F.col("child").isNull(), F.col("template"))
-                                 .otherwise(F.concat("template", F.lit("/"), step))).drop("child", "named")
-    return pages.drop("segments")
+        pages = stored(pages.withColumn("template", F.when(F.col("child").isNull(), F.col("template"))
+                                        .otherwise(F.concat("template", F.lit("/"), step))).drop("child", "named"))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], poor: Column) -> DataFrame:

@@ -257,3 +257,13 @@ def test_learned_verdicts_block_sites_of_poor_trades(spark, tmp_path):
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {(r["host"], r["verdict"]) for r in page_verdicts(spark, str(tmp_path)).collect()}
     assert got == {("free-bets.example.com", "block"), *((f"site{i}.example.com", "allow") for i in range(7))}
+
+
+def test_one_poor_section_among_many_is_blocked(spark):
+    """Neither many siblings nor a deep path hide a section that is wholly poor."""
+    paths = [(f"s{i % 60}/{i}", i % 60 == 7) for i in range(2400)]
+    paths += [(f"deep/b/c/d/e/f/{'junk' if i % 2 else 'news'}/{i}", i % 2 == 1) for i in range(100)]
+    rows = [(i, f"http://site.io/{path}", poor) for i, (path, poor) in enumerate(paths)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, poor boolean")
+    got = {r["page_id"]: r["verdict"] for r in url_templates.judge_urls(pages, {}, F.col("poor")).collect()}
+    assert got == {i: "block" if poor else "allow" for i, _, poor in rows}
