@@ -19,20 +19,35 @@ MIN_LIKENESS = 0.3                                 # to a language's profile; pr
 MIX_SHARE = 0.9                                    # of the tokens that reach the mixing stage
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return join_by_size(docs, stored(dropped.select("doc_id")), "doc_id", "left_anti", 16)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """With ``_row``, which tells rows apart whose doc_id repeats or is missing; only copies share it."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language in the corpus."""
-    found = language_profiles.identify(docs, language_profiles.learn_profiles(docs))
+    keyed = _keyed(docs)
+    found = language_profiles.identify(keyed.select(F.col("_row").alias("doc_id"), "text"),
+                                       language_profiles.learn_profiles(docs))
     undetermined = F.col("lang_pred") == language_profiles.UNDETERMINED
-    return _without(docs, found.where(undetermined | (F.col("score") < MIN_LIKENESS)))
+    dropped = found.where(undetermined | (F.col("score") < MIN_LIKENESS)).select(F.col("doc_id").alias("_row"))
+    return join_by_size(keyed, stored(dropped), "_row", "left_anti", 16).drop("_row")
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies (80 % of word 5-grams)."""
-    return _without(docs, ngram_join.similar_classes(docs).where("component_id <> doc_id"))
+    """Keep the first document of each class of near copies (80 % of word 5-grams).
+
+    One row is kept per class, also where copies share a doc_id or have none.
+    """
+    keyed = _keyed(docs)
+    classes = ngram_join.similar_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
+    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies"))
+    firsts = stored(classes.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row")
+                    .groupBy("component_id").agg(first.alias("first")).select("first._row", "first.copies"))
+    kept = join_by_size(keyed, firsts, "_row", "inner", 24)
+    return (kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["_row"]))
+            .select(*docs.columns))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

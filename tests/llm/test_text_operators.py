@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clientele.llm import (
     byte_bpe,
     byte_ppm,
@@ -267,3 +268,17 @@ def test_one_poor_section_among_many_is_blocked(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, poor boolean")
     got = {r["page_id"]: r["verdict"] for r in url_templates.judge_urls(pages, {}, F.col("poor")).collect()}
     assert got == {i: "block" if poor else "allow" for i, _, poor in rows}
+
+
+def random_words(rng, k):
+    return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(k))
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    rng = random.Random(6)
+    named, unnamed, one, other = (random_words(rng, 100) for _ in range(4))
+    rows = [(1, named), (1, named), (None, unnamed), (None, unnamed), (2, one), (2, other), (3, one + " end"), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_class(spark, docs, "")
+    left = corpus_pipeline.without_repeated_passages(spark, kept, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(1, named), (0, unnamed), (2, one), (2, other)])
