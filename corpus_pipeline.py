@@ -16,6 +16,7 @@ from clientele.llm.queries import MIX_WEIGHTS, mix_levels, read_rank_lines
 from clientele.session import run_path
 
 MIN_LIKENESS = 0.3                                 # to a language's profile; prose has 0.35 and more
+PASSAGE_BYTES = 271                                # the shortest passages of over 50 words
 MIX_SHARE = 0.9                                    # of the tokens that reach the mixing stage
 
 
@@ -51,8 +52,8 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur twice; drop documents with no word left."""
-    cut = repeated_passages.without_repeats(docs)
+    """Cut passages of ``PASSAGE_BYTES`` that occur twice; drop documents with no word left."""
+    cut = repeated_passages.without_repeats(docs, PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 

@@ -282,3 +282,13 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     kept = corpus_pipeline.one_of_each_class(spark, docs, "")
     left = corpus_pipeline.without_repeated_passages(spark, kept, "").collect()
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(1, named), (0, unnamed), (2, one), (2, other)])
+
+
+def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+    rng = random.Random(7)
+    passage = " ".join(word[:5 if i < 17 else 4] for i, word in enumerate(random_words(rng, 51).split()))
+    assert len(passage) == 271
+    texts = [f"{random_words(rng, 60)}{mark}{passage}{mark}{random_words(rng, 60)}" for mark in "\n "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: r["text"] for r in left} == {i: t.replace(passage, "") for i, t in enumerate(texts)}
