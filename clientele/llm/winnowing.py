@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clientele.llm.common import join_by_size, stored
 
 GRAM = 5
-WINDOW = 16
+WINDOW = 4
 BLANKS = r"[\x20\x09-\x0D]+"
 LAST_PLACE = (1 << 32) - 1
 

@@ -270,6 +270,15 @@ def test_one_poor_section_among_many_is_blocked(spark):
     assert got == {i: "block" if poor else "allow" for i, _, poor in rows}
 
 
+def test_texts_that_share_eight_words_share_a_hash(spark):
+    words = [f"w{i}" for i in range(2000)]
+    rng = random.Random(4)
+    rows = [(" ".join(rng.choices(words, k=12)), " ".join(rng.choices(words, k=4))) for _ in range(200)]
+    both = spark.createDataFrame([(a, " ".join([*a.split()[:8], b])) for a, b in rows], "a string, b string")
+    both = winnowing.with_fingerprint(winnowing.with_fingerprint(both, F.col("a"), "x"), F.col("b"), "y")
+    assert both.where(~F.arrays_overlap(winnowing.hashes("x"), winnowing.hashes("y"))).count() == 0
+
+
 def random_words(rng, k):
     return " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(k))
 
