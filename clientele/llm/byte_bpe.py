@@ -39,7 +39,7 @@ STATES = 7
 # and later white space of a run.
 (S_LETTER, S_NUMBER, S_OTHER, S_SHORT, S_LONG, S_JOIN, S_LAST, S_FIRST, S_MORE) = range(9)
 SYMBOLS = 9
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 250_000
 SHORT_PIECE = 64
 NO_RANK = 1 << 40
 BLOCK = 256
@@ -260,13 +260,13 @@ ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary, piece_ends array<long>
 DIGEST_SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
-@lru_cache(maxsize=2)
-def _codec(lines: bytes) -> tuple[Encoder, list[bytes]]:
+@lru_cache(maxsize=1)
+def _vocabulary(lines: bytes) -> tuple[dict[bytes, int], list[bytes]]:
     ranks = parse_ranks(lines)
     vocabulary = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         vocabulary[rank] = token
-    return Encoder(ranks), vocabulary
+    return ranks, vocabulary
 
 
 def encode(docs: DataFrame, rank_lines: bytes) -> DataFrame:
@@ -280,7 +280,7 @@ def encode(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     lines = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def run(batches):
-        encoder, _ = _codec(lines.value)
+        encoder = Encoder(_vocabulary(lines.value)[0])     # its cache ends with the task
         for batch in batches:
             coded = [(len(ids) // 4, ids, ends)
                      for _, ids, ends in encode_texts(batch["text"].tolist(), encoder)]
@@ -298,7 +298,8 @@ def round_trip_digests(docs: DataFrame, rank_lines: bytes) -> DataFrame:
     lines = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def run(batches):
-        encoder, vocabulary = _codec(lines.value)
+        ranks, vocabulary = _vocabulary(lines.value)
+        encoder = Encoder(ranks)
         for batch in batches:
             rows = [(len(ids) // 4, hashlib.sha256(ids).hexdigest(),
                      hashlib.sha256(decode_ids(ids, vocabulary)).hexdigest())

@@ -68,7 +68,8 @@ def mix64(values: np.ndarray) -> np.ndarray:
 def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows (all if there are fewer), chosen by a hash of ``key``."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000)) < int(share * 1_000_000))
+    # The whole hash is compared, so that the smallest share still finds rows.
+    return df if share == 1 else df.where(F.xxhash64(F.col(key)) < int((2 * share - 1) * 2 ** 63))
 
 
 class Tally:

@@ -70,8 +70,8 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> pd.DataFram
     totals = (known.mapInPandas(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
-    return (totals.withColumn("place", place - 1).where(F.col("place") < length)
-            .select("lang", "gram", "place").toArrow().to_pandas())
+    return (totals.withColumn("rank", place).where(F.col("rank") <= length)      # trimmed before the shuffle
+            .select("lang", "gram", (F.col("rank") - 1).alias("place")).toArrow().to_pandas())
 
 
 def identify(docs: DataFrame, profiles: pd.DataFrame, length: int = PROFILE_LENGTH,

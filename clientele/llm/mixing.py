@@ -77,7 +77,7 @@ def draw(docs: DataFrame, levels: dict[str, Column], weights: dict[str, float],
     ``levels`` names the tree's levels from the top, each with the column that
     gives a document's value.  The budget is ``budget_share`` of all tokens.  A
     document is repeated once for every epoch in which it is drawn, ``max_epochs``
-    times at most.  Null level values form branches of their own; texts without
+    times at most.  Columns of ``docs`` with those two names are replaced.  Null level values form branches of their own; texts without
     words are never drawn; rows that repeat a doc_id are drawn together.
     """
     leaf = _node(levels, len(levels))
@@ -91,10 +91,10 @@ def draw(docs: DataFrame, levels: dict[str, Column], weights: dict[str, float],
         "leaf", F.floor(F.col("budget") / F.col("supply") + 1e-9).alias("epochs"), "budget", "supply")
         .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("epochs") * F.col("supply"))))
 
-    place = lambda: F.xxhash64(F.col("doc_id"), F.lit(seed), F.col("epochs"))
+    place = lambda doc_id: F.xxhash64(F.col(doc_id), F.lit(seed), F.col("epochs"))
     bucket = F.floor(F.shiftright("place", 52) + ORDER_BUCKETS / 2).cast("int")
     placed = (join_by_size(facts.select("doc_id", "leaf", "tokens"), plan.where("rest >= 1"), "leaf", "inner", 300)
-              .withColumn("place", place()).withColumn("bucket", bucket))
+              .withColumn("place", place("doc_id")).withColumn("bucket", bucket))
     before = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     filled = F.coalesce(F.sum("tokens").over(before("leaf").orderBy("bucket")), F.lit(0))
     last = (placed.groupBy("leaf", "bucket", "rest").agg(F.sum("tokens").alias("tokens"))
@@ -108,8 +108,9 @@ def draw(docs: DataFrame, levels: dict[str, Column], weights: dict[str, float],
             .groupBy("leaf").agg(F.max("place").alias("cut")))
     plan = stored(plan.join(cuts, "leaf", "left").select("leaf", "epochs", "cut"))
 
-    rows = docs.withColumns({"_leaf": leaf, "_tokens": word_tokens(F.col("text"))})
-    drawn = join_by_size(rows, plan.withColumnRenamed("leaf", "_leaf"), "_leaf", "inner", 300)
-    copies = F.col("epochs") + F.coalesce((place() <= F.col("cut")).cast("int"), F.lit(0))
+    own = F.struct(*[c for c in docs.columns if c not in ("_tokens", "_epoch")])
+    rows = docs.select(own.alias("doc"), leaf.alias("leaf"), word_tokens(F.col("text")).alias("_tokens"))
+    drawn = join_by_size(rows, plan, "leaf", "inner", 300)
+    copies = F.col("epochs") + F.coalesce((place("doc.doc_id") <= F.col("cut")).cast("int"), F.lit(0))
     times = F.when((copies > 0) & (F.col("_tokens") > 0), F.sequence(F.lit(1), copies.cast("int")))
-    return drawn.withColumn("_epoch", F.explode(times)).select(*docs.columns, "_tokens", "_epoch")
+    return drawn.withColumn("_epoch", F.explode(times)).select("doc.*", "_tokens", "_epoch")

@@ -24,11 +24,13 @@ from clientele.llm.components import components
 
 BLOCKS, BLOCK_BINS = 4096, 1024                    # frequency bins of the n-gram order
 SKETCH_BITS = 1024
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 250_000                            # words per task, up to about 35 MB
 FACTOR = np.uint64(0x9E3779B97F4A7C15)             # odd: combines word hashes in order
 
 
 class WordHashes(dict):
+    """Hashes of words; each task has its own, so that no memory outlives it."""
+
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHE_ENTRIES:
             self.clear()
@@ -36,16 +38,13 @@ class WordHashes(dict):
         return value
 
 
-_words = WordHashes()
-
-
-def shingles(text, gram: int) -> np.ndarray:
+def shingles(text, gram: int, known: WordHashes) -> np.ndarray:
     """Sorted hashes of the distinct word n-grams of a text, A-Z in lower case.
 
     A text with fewer words is one n-gram; without words there is none.
     """
     words = utf8(text).lower().split()
-    hashed = np.fromiter(map(_words.__getitem__, words), np.uint64, len(words))
+    hashed = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     count = min(gram, len(words))
     if not count:
         return hashed
@@ -61,10 +60,10 @@ def _bin_counts(docs: DataFrame, gram: int) -> np.ndarray:
     Every task sends one row per block of bins, whatever it has read.
     """
     def count(batches):
-        bins = np.zeros(BLOCKS * BLOCK_BINS, np.int64)
+        bins, known = np.zeros(BLOCKS * BLOCK_BINS, np.int64), WordHashes()
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(bins, (shingles(text, gram) % np.uint64(len(bins))).astype(np.int64), 1)
+                np.add.at(bins, (shingles(text, gram, known) % np.uint64(len(bins))).astype(np.int64), 1)
         blocks = np.minimum(bins, 65535).astype("<u2").reshape(BLOCKS, BLOCK_BINS)
         yield pd.DataFrame({"block": np.arange(BLOCKS), "counts": [b.tobytes() for b in blocks]})
 
@@ -90,10 +89,11 @@ def _describe(docs: DataFrame, gram: int, percent: int) -> DataFrame:
     levels = docs.sparkSession.sparkContext.broadcast(_bin_counts(docs, gram))
 
     def run(batches):
+        known = WordHashes()
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                grams = shingles(text, gram)
+                grams = shingles(text, gram, known)
                 size = len(grams)
                 level = levels.value[(grams % np.uint64(len(levels.value))).astype(np.int64)]
                 order = (level.astype(np.uint64) << np.uint64(56)) | (grams >> np.uint64(8))
@@ -112,9 +112,10 @@ def _describe(docs: DataFrame, gram: int, percent: int) -> DataFrame:
 def _sets(docs: DataFrame, ids: DataFrame, gram: int) -> DataFrame:
     """The whole n-gram sets of the given documents: id, grams."""
     def run(batches):
+        known = WordHashes()
         for batch in batches:
             yield pd.DataFrame({"id": batch["doc_id"], "grams": [
-                shingles(text, gram).view(np.int64) for text in batch["text"]]})
+                shingles(text, gram, known).view(np.int64) for text in batch["text"]]})
 
     wanted = join_by_size(docs.select("doc_id", "text"), ids.withColumnRenamed("id", "doc_id"),
                           "doc_id", "left_semi", 16)

@@ -15,8 +15,10 @@ from clientele.llm import (
     ngram_join,
     quality_trees,
     repeated_passages,
+    simhash,
     toxicity,
     url_templates,
+    whitening,
     winnowing,
 )
 from clientele.llm.common import held_out, read_text_table
@@ -115,3 +117,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 400 bytes that occur twice."""
     return repeated_passages.removal_report(read_text_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 16 leading components of every embedding, unrelated and of variance 1."""
+    return whitening.whiten(read_text_table(spark, data_dir, "embeddings"))
+
+
+def fingerprint_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of documents with nearly equal SimHash fingerprints, for every document."""
+    return simhash.near_duplicates(read_text_table(spark, data_dir, "documents"))

@@ -13,6 +13,8 @@ their surroundings differ.
 from __future__ import annotations
 
 import hashlib
+import re
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -21,11 +23,13 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.llm.common import join_by_size, mix64, stored, utf8
+from clientele.llm.common import WORD_PATTERN, join_by_size, mix64, stored, utf8
 
 LENGTH = 400
+WORD_CODE = 4                                      # bytes that stand for a word
 GRAM = 8
 DOUBLINGS = 2
+WORD = re.compile(WORD_PATTERN)
 BASE = 0x9E3779B97F4A7C15                          # odd, so it has an inverse modulo 2**64
 
 
@@ -67,19 +71,24 @@ def cut_positions(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     return chosen[first], first, np.minimum(last, len(data) - length)
 
 
+def word_codes(text) -> bytes:
+    """A text with each word as a hash of ``WORD_CODE`` bytes, to measure passages in words."""
+    return b"".join(map(xxhash.xxh32_digest, utf8(text).split()))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """With ``_doc``, a hash of id and text, so that ids may repeat or be missing."""
     return docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
 
 
-def _phrases(texts: DataFrame, length: int) -> DataFrame:
+def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
     """Every phrase of every text: _doc, place (its number in the text), rank (a hash)."""
     def run(batches):
         powers = inverses = np.ones(1, np.uint64)
         for batch in batches:
             ids, places, names = [], [], []
             for doc, text in zip(batch["_doc"], batch["text"]):
-                data = np.frombuffer(utf8(text), np.uint8)
+                data = np.frombuffer(code(text), np.uint8)
                 cuts, _, _ = cut_positions(data, length)
                 if len(cuts) < 2:
                     continue
@@ -105,9 +114,9 @@ def _repeated(ranked: DataFrame) -> DataFrame:
     return join_by_size(ranked, shared, "rank", "left_semi", 16)
 
 
-def repeated_runs(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+def repeated_runs(texts: DataFrame, length: int = LENGTH, code: Callable = utf8) -> DataFrame:
     """Positions (_doc, place) at which a run of four phrases begins that also begins elsewhere."""
-    ranked = _repeated(_phrases(texts, length))
+    ranked = _repeated(_phrases(texts, length, code))
     for turn in range(DOUBLINGS):
         offset = 1 << turn
         ahead = Window.partitionBy("_doc").orderBy("place").rangeBetween(offset, offset)
@@ -123,15 +132,18 @@ def _with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFr
     return join_by_size(docs, grouped, "_doc", how, 64 + 32 * F.size("_notes"))
 
 
-def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """_doc, start and count of string starts whose ``length`` bytes recur anywhere."""
+def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8) -> DataFrame:
+    """_doc, start and count of string starts whose ``length`` bytes recur anywhere.
+
+    ``code`` turns a text into the bytes that are compared.
+    """
     core = length - _window(length) + 1            # bytes that all strings served by a position share
 
     def whole(batches):
         for batch in batches:
             rows = []
             for doc, text, places in zip(batch["_doc"], batch["text"], batch["_notes"]):
-                data = utf8(text)
+                data = code(text)
                 cuts, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
                 for place in places:
                     cut, start, end = int(cuts[place]), int(first[place]), int(last[place])
@@ -145,14 +157,14 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text, notes in zip(batch["_doc"], batch["text"], batch["_notes"]):
-                data = utf8(text)
+                data = code(text)
                 for note in notes:
                     for start in range(note["start"], note["start"] + note["count"]):
                         rows.append((doc, start, note["lone"],
                                      xxhash.xxh3_128_digest(data[start:start + length])))
             yield pd.DataFrame(rows, columns=["_doc", "start", "lone", "content"])
 
-    marked = _with_notes(texts, repeated_runs(texts, length).select("_doc", F.col("place").alias("note")))
+    marked = _with_notes(texts, repeated_runs(texts, length, code).select("_doc", F.col("place").alias("note")))
     near = stored(marked.mapInPandas(whole, "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
@@ -179,12 +191,37 @@ def _covered(size: int, notes, length: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _with_spans(docs: DataFrame, length: int) -> DataFrame:
+def _with_spans(docs: DataFrame, length: int, code: Callable = utf8) -> DataFrame:
     keyed = _keyed(docs)
-    spans = repeated_spans(keyed.select("_doc", "text"), length).select("_doc", F.struct("start", "count").alias("note"))
+    spans = repeated_spans(keyed.select("_doc", "text"), length, code).select("_doc", F.struct("start", "count").alias("note"))
     return _with_notes(keyed, spans, "left")
 
 
+def without_repeated_words(docs: DataFrame, words: int = 51) -> DataFrame:
+    """The documents, all columns kept, without passages of ``words`` words that recur anywhere.
+
+    A word goes if it lies in a run of ``words`` words that also begins elsewhere,
+    however long they are and whatever white space parts them.  The white space after
+    a removed word goes too.  A null text stays null.
+    """
+    def cut(text: str, notes) -> str:
+        starts = [word.start() for word in WORD.finditer(text)]
+        # Only strings that start with a whole word count.
+        whole = [(-(-n["start"] // WORD_CODE), (n["start"] + n["count"] - 1) // WORD_CODE) for n in notes]
+        covered = _covered(len(starts), [{"start": a, "count": b - a + 1} for a, b in whole if a <= b], words)
+        ends = [*starts[1:], len(text)]
+        return text[:starts[0]] + "".join(text[a:b] for a, b, gone in zip(starts, ends, covered) if not gone)
+
+    def run(batches):
+        for batch in batches:
+            texts = [cut(text, notes) if notes else text for text, notes in zip(
+                batch.column("text").to_pylist(), batch.column("_notes").to_pylist())]
+            kept = batch.drop_columns(["_notes"])
+            yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return _with_spans(docs, words * WORD_CODE, word_codes).select(*docs.columns, "_notes").mapInArrow(run, docs.schema)
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents, all columns kept, with repeated passages cut from ``text``.
 

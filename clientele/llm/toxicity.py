@@ -19,14 +19,14 @@ from clientele.llm.common import bounded_sample, utf8
 
 BINS = 1 << 20
 MAX_TOXIC, MAX_UNLABELLED = 10_000, 20_000
-CACHE_ENTRIES = 1_000_000
+CACHE_ENTRIES = 250_000                            # words per task
 # ASCII letters in lower case; every other ASCII character separates words.
 FOLD = bytes(c if c >= 0x80 or 97 <= c <= 122 else c + 32 if 65 <= c <= 90 else 32
              for c in range(256))
 
 
 class WordBins(dict):
-    """Maps a word to its hashed feature."""
+    """Maps a word to its hashed feature; each task has its own."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHE_ENTRIES:
@@ -35,12 +35,9 @@ class WordBins(dict):
         return feature
 
 
-_bins = WordBins()
-
-
-def word_features(text) -> set[int]:
+def word_features(text, bins: WordBins) -> set[int]:
     """Hashed features of the distinct words of a text; null and empty have none."""
-    return set(map(_bins.__getitem__, utf8(text).translate(FOLD).split()))
+    return set(map(bins.__getitem__, utf8(text).translate(FOLD).split()))
 
 
 class TokenSet:
@@ -104,9 +101,10 @@ def fit_positive_unlabelled(toxic: list, unlabelled: list, prior: float, steps:
 
 def _features(docs: DataFrame) -> list[np.ndarray]:
     def run(batches):
+        bins = WordBins()
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "features": [sorted(word_features(t)) for t in batch["text"]]})
+                                "features": [sorted(word_features(t, bins)) for t in batch["text"]]})
 
     rows = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, features array<int>").toArrow().to_pandas()
     return [np.asarray(f) for f in rows.sort_values("doc_id")["features"]]
@@ -116,7 +114,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXI
                    max_unlabelled: int = MAX_UNLABELLED) -> tuple[dict[int, float], float]:
     """Fit on the documents given; ``labels`` has doc_id and toxic.
 
-    Rows with toxic = 1 are the confirmed examples; all others count as
+    Rows with toxic = 1 are the confirmed examples; all rows together count as
     unlabelled.  Both are hashed samples of about the given sizes.  The class
     prior is the toxic share among labelled rows.
     """
@@ -126,8 +124,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = MAX_TOXI
     confirmed = known.where("toxic = 1").select("doc_id")
     chosen = bounded_sample(confirmed, "doc_id", max_toxic)
     toxic = _features(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
-    sampled = bounded_sample(docs.select("doc_id", "text"), "doc_id", max_unlabelled)
-    rest = _features(sampled.join(confirmed, "doc_id", "left_anti"))
+    # Confirmed texts stay in the unlabelled sample, since the class prior counts them.
+    rest = _features(bounded_sample(docs.select("doc_id", "text"), "doc_id", max_unlabelled))
     return fit_positive_unlabelled(toxic, rest, float(np.clip(prior, 0.001, 0.9)))
 
 
@@ -140,9 +138,9 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[int, float], float],
     shared = docs.sparkSession.sparkContext.broadcast((*model, set(model[0])))
 
     def run(batches):
-        weights, bias, active = shared.value
+        (weights, bias, active), bins = shared.value, WordBins()
         for batch in batches:
-            margins = np.array([bias + sum(map(weights.__getitem__, active & word_features(text)))
+            margins = np.array([bias + sum(map(weights.__getitem__, active & word_features(text, bins)))
                                 for text in batch.pop("text")], float)
             batch["score"] = 1 / (1 + np.exp(-np.clip(margins, -40, 40)))
             yield batch.assign(predicted=(batch["score"] >= 0.5).astype(int))

@@ -293,11 +293,34 @@ def test_pipeline_keeps_one_of_repeated_rows(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in left) == sorted([(1, named), (0, unnamed), (2, one), (2, other)])
 
 
-def test_pipeline_cuts_passages_of_over_fifty_words(spark):
+@pytest.mark.parametrize("letters", [1, 4, 12])
+def test_pipeline_cuts_passages_of_over_fifty_words(spark, letters):
     rng = random.Random(7)
-    passage = " ".join(word[:5 if i < 17 else 4] for i, word in enumerate(random_words(rng, 51).split()))
-    assert len(passage) == 271
-    texts = [f"{random_words(rng, 60)}{mark}{passage}{mark}{random_words(rng, 60)}" for mark in "\n "]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    other = lambda n: " ".join(f"w{rng.getrandbits(40)}" for _ in range(n))
+    words = ["".join(rng.choices("abcdefgh", k=letters)) for _ in range(51)]
+    texts = [f" {other(60)}{mark}{mark.join(words)}{mark}{other(60)} " for mark in ("\n", " ", "  ")]
+    texts += [f"{other(60)} {' '.join(words[:50])} {other(9)}", other(70), None, ""]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, copies string")
     left = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
-    assert {r["doc_id"]: r["text"] for r in left} == {i: t.replace(passage, "") for i, t in enumerate(texts)}
+    passages = [m.join(words) + m for m in ("\n", " ", "  ")] + [None] * 4
+    assert {r["doc_id"]: r["text"] for r in left} == {
+        i: t.replace(p, "") if p else t for i, (t, p) in enumerate(zip(texts, passages)) if t}
+
+
+def test_stages_handle_odd_tables(spark):
+    """No rows, nulls in every column, and columns named like those the stages use."""
+    names = ["row", "copies", "doc", "cut", "epochs", "leaf", "_leaf", "n_tokens", "place"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
+    rng = random.Random(8)
+    rows = [(i, " ".join(random_words(rng, 80).split()), "en", "s", 1, *names) for i in range(8)]
+    rows += [(None,) * (5 + len(names)), rows[0]]
+    for table in (rows, []):
+        docs = spark.createDataFrame(table, schema)
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, "")
+            assert docs.columns == spark.createDataFrame([], schema).columns, name
+            docs = spark.createDataFrame(docs.collect(), schema)
+            assert docs.count() == 0 or bool(table)
+        assert corpus_pipeline.encoded(spark, docs, "").count() == docs.count()
+        if table:
+            assert docs.count() == 7               # one of eight goes to the mix's share
