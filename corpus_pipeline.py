@@ -16,23 +16,26 @@ from clientele.llm.queries import MIX_WEIGHTS, mix_levels, read_rank_lines
 from clientele.session import run_path
 
 MIN_LIKENESS = 0.3                                 # to a language's profile; prose has 0.35 and more
-PASSAGE_BYTES = 271                                # the shortest passages of over 50 words
+PASSAGE_WORDS = 51
 MIX_SHARE = 0.9                                    # of the tokens that reach the mixing stage
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """With ``_row``, which tells rows apart whose doc_id repeats or is missing; only copies share it."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    """Each row as ``doc`` with its text and ``row``.
+
+    ``row`` tells rows apart whose doc_id repeats or is missing; only copies share it.
+    """
+    return docs.select(F.struct("*").alias("doc"), "text", F.xxhash64("doc_id", "text").alias("row"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or unlike every language in the corpus."""
     keyed = _keyed(docs)
-    found = language_profiles.identify(keyed.select(F.col("_row").alias("doc_id"), "text"),
+    found = language_profiles.identify(keyed.select(F.col("row").alias("doc_id"), "text"),
                                        language_profiles.learn_profiles(docs))
     undetermined = F.col("lang_pred") == language_profiles.UNDETERMINED
-    dropped = found.where(undetermined | (F.col("score") < MIN_LIKENESS)).select(F.col("doc_id").alias("_row"))
-    return join_by_size(keyed, stored(dropped), "_row", "left_anti", 16).drop("_row")
+    dropped = found.where(undetermined | (F.col("score") < MIN_LIKENESS)).select(F.col("doc_id").alias("row"))
+    return join_by_size(keyed, stored(dropped), "row", "left_anti", 16).select("doc.*")
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,19 +44,18 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     One row is kept per class, also where copies share a doc_id or have none.
     """
     keyed = _keyed(docs)
-    classes = ngram_join.similar_classes(keyed.select(F.col("_row").alias("doc_id"), "text"))
-    rows = keyed.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row", "copies"))
-    firsts = stored(classes.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row")
-                    .groupBy("component_id").agg(first.alias("first")).select("first._row", "first.copies"))
-    kept = join_by_size(keyed, firsts, "_row", "inner", 24)
-    return (kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["_row"]))
-            .select(*docs.columns))
+    classes = ngram_join.similar_classes(keyed.select(F.col("row").alias("doc_id"), "text"))
+    rows = keyed.groupBy("row").agg(F.min("doc.doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "copies"))
+    firsts = stored(classes.select(F.col("doc_id").alias("row"), "component_id").distinct().join(rows, "row")
+                    .groupBy("component_id").agg(first.alias("first")).select("first.row", "first.copies"))
+    kept = join_by_size(keyed, firsts, "row", "inner", 24)
+    return kept.where("copies = 1").union(kept.where("copies > 1").dropDuplicates(["row"])).select("doc.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of ``PASSAGE_BYTES`` that occur twice; drop documents with no word left."""
-    cut = repeated_passages.without_repeats(docs, PASSAGE_BYTES)
+    """Cut passages of over 50 words that occur twice; drop documents with no word left."""
+    cut = repeated_passages.without_repeated_words(docs, PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
