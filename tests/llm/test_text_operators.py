@@ -323,4 +323,4 @@ def test_stages_handle_odd_tables(spark):
             assert docs.count() == 0 or bool(table)
         assert corpus_pipeline.encoded(spark, docs, "").count() == docs.count()
         if table:
-            assert docs.count() == 7               # one of eight goes to the mix's share
+            assert docs.count() == 8               # the budget of 90 % ends within the last one
