@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from clientele.functions.text import is_bad_income
 from clientele.operators.current import first_per_key
 from clientele.operators.joins import join_dimension, join_keys
+from clientele.plans.batches import LOADED_SCHEMA, count_status, pending_batches
 from clientele.plans.customers import (
     CLEAN_INCOME_SQL,
     PARSE_DATE_SQL,
@@ -26,8 +27,8 @@ from clientele.plans.customers import (
     clean_columns,
     records_with_batches,
 )
-from clientele.session import table_path
-from clientele.sources.commit_log import EpochLog
+from clientele.session import cut_lineage, table_path
+from clientele.sources.commit_log import COMPACTED, EpochLog, compaction_due
 from clientele.sources.tables import (
     RECORD_COLUMNS,
     RECORD_SCHEMA,
@@ -49,9 +50,8 @@ CURATED_SCHEMA = T.StructType([
     T.StructField("dt_customer", T.StringType()),
     T.StructField("delivered_at", T.TimestampNTZType()),
 ])
-QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("reason", T.StringType())])
-LOADED_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                              T.StructField("rows", T.LongType())])
+QUARANTINE_SCHEMA = T.StructType([*RECORD_SCHEMA.fields, T.StructField("reason", T.StringType()),
+                                  T.StructField("load_no", T.LongType())])
 SUPERSEDED_SCHEMA = T.StructType([*[f for f in RECORD_SCHEMA.fields
                                     if f.name in RECORD_VALUE_COLUMNS],
                                   T.StructField("batch_id", T.LongType())])
@@ -73,10 +73,14 @@ def _raw_key_columns(curated: DataFrame) -> DataFrame:
 
 def _live(log: EpochLog) -> DataFrame:
     """Committed curated rows that no later load superseded."""
-    rows = log.read("records", CURATED_SCHEMA)
+    rows = log.read_since_compaction("records", CURATED_SCHEMA)
+    return _without(rows, log.read_since_compaction("superseded", SUPERSEDED_SCHEMA))
+
+
+def _without(rows: DataFrame, superseded: DataFrame) -> DataFrame:
     keyed = rows.select("*", *[F.col(_RAW_TEXT.get(c, c)).alias(f"_k_{c}")
                                for c in RECORD_VALUE_COLUMNS])
-    gone = log.read("superseded", SUPERSEDED_SCHEMA).select(
+    gone = superseded.select(
         *[F.col(c).alias(f"_k_{c}") for c in RECORD_VALUE_COLUMNS], "batch_id")
     keys = [f"_k_{c}" for c in RECORD_VALUE_COLUMNS] + ["batch_id"]
     return join_keys(keyed, gone, keys, "left_anti").select(*CURATED_SCHEMA.fieldNames())
@@ -87,6 +91,16 @@ def read_curated(spark: SparkSession, root: str) -> DataFrame:
     return _live(EpochLog(spark, root)).select(*SNAPSHOT_COLUMNS)
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows with their reason.
+
+    A batch that was loaded again once it had grown counts with its last load.
+    """
+    rejected = EpochLog(spark, root).read("quarantine", QUARANTINE_SCHEMA)
+    last = rejected.groupBy("batch_id").agg(F.max("load_no").alias("load_no"))
+    return rejected.join(last, ["batch_id", "load_no"], "left_semi").select(*RECORD_COLUMNS, "reason")
+
+
 def ingest_batches(spark: SparkSession, records: DataFrame, batches: DataFrame,
                    root: str) -> DataFrame:
     """Load every batch not loaded yet into the curated table at ``root``.
@@ -96,27 +110,25 @@ def ingest_batches(spark: SparkSession, records: DataFrame, batches: DataFrame,
     (then the smaller batch id), also across loads: a copy delivered
     earlier than the one already loaded supersedes it.  Rows whose income
     text is not a number, or whose date does not parse in the batch's
-    format, go to the quarantine with their reason instead.
+    format, go to the quarantine with their reason instead.  Each batch is
+    recorded with whether its row count is the one its sender declared.
     """
     log = EpochLog(spark, root)
-    loaded = log.read("batches", LOADED_SCHEMA).select("batch_id")
-    manifest = batches.select("batch_id", "delivered_at", "date_format")
-    pending = manifest.join(loaded, "batch_id", "left_anti")
-    # A batch listed before its file has landed waits for a later run.
-    pending = pending.join(records.select("batch_id"), "batch_id", "left_semi")
+    pending = cut_lineage(pending_batches(records, batches, log.read("batches", LOADED_SCHEMA)))
     if pending.limit(1).count() == 0:
         return read_curated(spark, root)
     epoch = log.next_epoch()
 
-    landed = join_dimension(records, pending, "batch_id", "inner")
+    landed = join_dimension(records, pending.drop("rows", "status"), "batch_id", "inner")
     checked = landed.withColumn("_reasons", rejection_reasons(landed))
     quarantine = (checked.where(F.size("_reasons") > 0)
-                  .select(*RECORD_COLUMNS, F.explode("_reasons").alias("reason")))
+                  .select(*RECORD_COLUMNS, F.explode("_reasons").alias("reason"), F.lit(epoch).cast("long").alias("load_no")))
     accepted = checked.where(F.size("_reasons") == 0)
     first = first_per_key(accepted, RECORD_VALUE_COLUMNS, ["delivered_at", "batch_id"],
                           columns=[*RECORD_VALUE_COLUMNS, "delivered_at", "batch_id", "date_format"])
 
-    existing = _raw_key_columns(_live(log))
+    live = _live(log)
+    existing = _raw_key_columns(live)
     prior = existing.select(*RECORD_VALUE_COLUMNS, F.col("batch_id").alias("_old_batch"),
                             F.col("delivered_at").alias("_old_delivered"))
     compared = join_keys(first, prior, RECORD_VALUE_COLUMNS, "left")
@@ -130,12 +142,13 @@ def ingest_batches(spark: SparkSession, records: DataFrame, batches: DataFrame,
     curated = new_rows.select(
         *[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in SNAPSHOT_COLUMNS],
         *[F.col(c).alias(raw) for c, raw in _RAW_TEXT.items()], "dt_customer", "delivered_at")
-    counts = landed.groupBy("batch_id").count().withColumnRenamed("count", "rows")
-    loaded_now = pending.select("batch_id").join(counts, "batch_id", "left").select(
-        "batch_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-    log.write(epoch, {"records": curated.select(*CURATED_SCHEMA.fieldNames()),
-                      "quarantine": quarantine, "batches": loaded_now,
-                      "superseded": superseded})
+    curated = curated.select(*CURATED_SCHEMA.fieldNames())
+    parts = {"records": curated, "quarantine": quarantine, "superseded": superseded,
+             "batches": pending.select(*LOADED_SCHEMA.fieldNames())}
+    if compaction_due(epoch):
+        parts[f"records{COMPACTED}"] = _without(live, superseded).unionByName(curated)
+        parts[f"superseded{COMPACTED}"] = spark.createDataFrame([], SUPERSEDED_SCHEMA)
+    log.write(epoch, parts)
     return read_curated(spark, root)
 
 
@@ -207,7 +220,7 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     diff = F.col("received_rows") - F.col("declared_rows")
     return out.select("batch_id", "source_system", "delivered_at", "declared_rows",
                       "received_rows", "distinct_rows", diff.alias("difference"),
-                      F.when(diff == 0, F.lit("ok")).otherwise(F.lit("mismatch")).alias("status"))
+                      count_status(F.col("received_rows"), F.col("declared_rows")).alias("status"))
 
 
 BATCH_RECONCILIATION_SQL = f"""

@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.plans.customers import SNAPSHOT_COLUMNS, current_rows
-from clientele.plans.history import merge_snapshot
-from clientele.plans.ingest import QUARANTINE_SCHEMA, find_resent_batches, ingest_batches
+from clientele.plans.batches import LOADED_SCHEMA
+from clientele.plans.history import merge_snapshot, month_end_states, read_snapshot, withdraw
+from clientele.plans.ingest import find_resent_batches, ingest_batches, read_quarantine
+from clientele.sources import commit_log
 from clientele.sources.commit_log import EpochLog
 from clientele.sources.tables import BATCH_SCHEMA, RECORD_COLUMNS, RECORD_SCHEMA
 from clientele.streaming import customers as S
@@ -62,8 +64,7 @@ def test_ingest_is_incremental_and_idempotent(spark, tables):
     rerun = ingest_batches(spark, records, batches, root)
     assert sorted((r.id, r.batch_id, r.mnt_wines) for r in rerun.collect()) == rows
     assert len(EpochLog(spark, root).committed()) == 2
-    quarantine = EpochLog(spark, root).read("quarantine", QUARANTINE_SCHEMA)
-    reasons = sorted((r.batch_id, r.reason) for r in quarantine.collect())
+    reasons = sorted((r.batch_id, r.reason) for r in read_quarantine(spark, root).collect())
     assert reasons == [(10, "bad_date"), (10, "bad_income"), (12, "bad_date"), (12, "bad_income")]
     one = again.where("id = 1 AND batch_id = 10").collect()[0]
     assert one.country == "US" and one.education == "PhD" and one.income == 50000.0
@@ -194,3 +195,70 @@ def test_streams_wait_for_batches_listed_after_their_file(spark, tables, monkeyp
                       expected.where("country IS NOT NULL").groupBy("country").count().collect()}
     days = {r.delivery_date.day: (r.batches, r.rows, r.customers) for r in S.read_intake(spark, intake).collect()}
     assert days == {2: (1, 5, 4), 3: (1, 2, 2), 4: (1, 4, 4), 5: (1, 1, 1)}
+
+
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_batches_that_land_in_parts_lose_no_rows(spark, tables, monkeypatch, compact_every):
+    monkeypatch.setattr(commit_log, "COMPACT_EVERY", compact_every)
+    records, batches = tables
+    # Two rows of one id and version in one batch: the greater wines value wins, whenever it lands.
+    rows = records.collect() + [_record(7, 1, 10, wines=3), _record(7, 1, 10, wines=8), _record(8, 1, 10, income="?")]
+    together = spark.createDataFrame(rows, RECORD_SCHEMA)
+    root = _root("parts")
+    for part in (rows[::2], rows):
+        landed = spark.createDataFrame(part, RECORD_SCHEMA)
+        curated = ingest_batches(spark, landed, batches, root + "/records")
+        merged = merge_snapshot(spark, landed, batches, root + "/snapshot")
+    at_once = ingest_batches(spark, together, batches, root + "/at-once")
+    assert sorted(curated.collect(), key=str) == sorted(at_once.collect(), key=str)
+    assert sorted(merged.collect(), key=str) == sorted(current_rows(together, batches).collect(), key=str)
+    rejects = [sorted(read_quarantine(spark, f"{root}/{t}").collect(), key=str) for t in ("records", "at-once")]
+    assert rejects[0] == rejects[1] and len(rejects[0]) == 5
+
+
+def test_loaders_flag_batches_whose_count_differs(spark, tables):
+    records, batches = tables
+    declared = batches.withColumn("declared_rows", F.when(F.col("batch_id") == 11, 2).otherwise(7).cast("long"))
+    root = _root("flags")
+    ingest_batches(spark, records, declared, root + "/a")
+    merge_snapshot(spark, records, declared, root + "/b")
+    for table in "ab":
+        rows = EpochLog(spark, f"{root}/{table}").read("batches", LOADED_SCHEMA).collect()
+        assert {r.batch_id: (r.rows, r.status) for r in rows} == {
+            10: (5, "mismatch"), 11: (2, "ok"), 12: (4, "mismatch"), 13: (1, "mismatch")}
+
+
+@pytest.mark.parametrize("compact_every", [1, 10])
+def test_withdrawn_batch_leaves_no_trace(spark, tables, monkeypatch, compact_every):
+    monkeypatch.setattr(commit_log, "COMPACT_EVERY", compact_every)
+    records, batches = tables
+    root = _root("withdraw")
+    merge_snapshot(spark, records, batches, root)
+    at = lambda hours: T0 + datetime.timedelta(hours=hours)
+    report = withdraw(spark, records, batches, root, 11)
+    # Customer 1 goes back to its late row of batch 13; customer 5 came with batch 11 alone.
+    expected = [(1, "restored", at(5), 13, at(2)), (5, "removed", at(6), None, None)]
+    assert sorted(map(tuple, report.collect())) == expected
+    rest = lambda *gone: current_rows(records.where(~F.col("batch_id").isin(*gone)), batches)
+    assert sorted(read_snapshot(spark, root).collect()) == sorted(rest(11).collect())
+    epochs = len(EpochLog(spark, root).committed())
+    assert sorted(map(tuple, withdraw(spark, records, batches, root, 11).collect())) == expected
+    assert sorted(merge_snapshot(spark, records, batches, root).collect()) == sorted(rest(11).collect())
+    assert len(EpochLog(spark, root).committed()) == epochs
+    again = withdraw(spark, records, batches, root, 13)
+    assert [tuple(r) for r in again.collect()] == [(1, "restored", at(2), 12, at(0))]
+    assert sorted(read_snapshot(spark, root).collect()) == sorted(rest(11, 13).collect())
+    assert withdraw(spark, records, batches, root, 99).isEmpty()
+
+
+def test_month_end_states_follow_moves_and_gaps(spark):
+    hour = lambda month, day: (datetime.datetime(2014, month, day) - T0).total_seconds() / 3600
+    records = [_record(1, hour(7, 3), 10, country="us", wines=5), _record(1, hour(7, 9), 10, country="de", wines=6),
+               _record(2, hour(7, 5), 10, country="DE ", wines=1), _record(1, hour(10, 1), 11, country="US", wines=9),
+               _record(2, hour(10, 2), 11, country=None), _record(3, hour(10, 2), 11, country="us", wines=2)]
+    out = month_end_states(spark.createDataFrame(records, RECORD_SCHEMA),
+                           spark.createDataFrame([_batch(10, 1), _batch(11, 99)], BATCH_SCHEMA))
+    day = lambda month: datetime.date(2014, month, 1)
+    assert sorted(map(tuple, out.collect())) == [
+        (day(7), "DE", 2, 2, 7, 1.0), (day(8), "DE", 2, 0, 7, 1.0), (day(9), "DE", 2, 0, 7, 1.0),
+        (day(10), "US", 2, 1, 11, 1.0)]
