@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.operators.columns import exclude_values
@@ -23,7 +23,7 @@ from clientele.operators.knn import knn_impute as neighbour_fill
 from clientele.plans.customers import AS_OF_YEAR, CURRENT_CUSTOMERS_SQL, INCOME_SENTINEL
 from clientele.plans.profile import cleaned_profile_frame
 from clientele.session import cut_lineage, run_path
-from clientele.sources.tables import CAMPAIGN_FLAGS, OTHER_FLAGS, PRODUCT_COLUMNS
+from clientele.sources.tables import CAMPAIGN_FLAGS, OTHER_FLAGS, PRODUCT_COLUMNS, read_records
 
 TARGET = "num_store"
 KEY = "id"
@@ -35,6 +35,8 @@ RIDGE_ALPHA = 1.0
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 FOREST_SEED = 42
+SCORING_ALPHA = 1.0                                # of the lasso that scores new customers
+NEW_SINCE = "2014-09-01 00:00:00"
 ROWS_PER_PARTITION = 5_000
 MAX_MODEL_PARTITIONS = 2_000
 
@@ -100,9 +102,13 @@ FROM features, s
 """
 
 
-def fit_prepared_matrix(table: DataFrame, model_dir: str) -> tuple[DataFrame, object]:
+def fit_prepared_matrix(table: DataFrame, model_dir: str,
+                        lasso_alpha: float | None = None) -> tuple[DataFrame, PipelineModel]:
     """Fit impute-then-scale on ``table``, save the fitted pipeline, apply it.
 
+    With ``lasso_alpha`` the pipeline ends in a lasso for store purchases, whose
+    predictions it adds as ``predicted``.
+
     The stages are fitted in order on the same rows, reusing the imputed
     table for the scaler and the output, so neighbours are searched once.
     The fitted pipeline (neighbour imputer with its donor rows, and the
@@ -113,9 +119,13 @@ def fit_prepared_matrix(table: DataFrame, model_dir: str) -> tuple[DataFrame, ob
     imputer_model = imputer.fit(table)
     imputed = _persist(imputer_model.transform(table))
     scaler_model = scaler.fit(imputed)
-    model = PipelineModel(stages=[imputer_model, scaler_model])
-    model.write().save(f"{model_dir}/pipeline")
+    stages = [imputer_model, scaler_model]
     prepared = scaler_model.transform(imputed)
+    if lasso_alpha is not None:
+        regression = fit_lasso(model_input(prepared), FEATURES, TARGET, lasso_alpha).setPredictionCol("predicted")
+        stages += [VectorAssembler(inputCols=FEATURES, outputCol="_features"), regression]
+    model = PipelineModel(stages=stages)
+    model.write().save(f"{model_dir}/pipeline")
     return prepared.select(KEY, TARGET, *[F.col(f).cast("double").alias(f) for f in FEATURES]), model
 
 
@@ -227,14 +237,18 @@ def store_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def forest_importances(prepared: DataFrame, features, target: str, trees: int = FOREST_TREES,
-                       depth: int = FOREST_DEPTH, seed: int = FOREST_SEED) -> list[float]:
-    """Impurity importances of a seeded forest considering every feature at each split."""
+def fit_forest(prepared: DataFrame, features, target: str, trees: int = FOREST_TREES,
+               depth: int = FOREST_DEPTH, seed: int = FOREST_SEED):
+    """A seeded regression forest considering every feature at each split."""
     rf = RandomForestRegressor(featuresCol="_features", labelCol=target, numTrees=trees,
                                maxDepth=depth, featureSubsetStrategy="all", subsamplingRate=1.0,
                                bootstrap=True, seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
-    model = rf.fit(_assembled(prepared, features))
-    return [float(v) for v in model.featureImportances.toArray()]
+    return rf.fit(_assembled(prepared, features))
+
+
+def forest_importances(prepared: DataFrame, features, target: str, **forest) -> list[float]:
+    """Impurity importances of the features in a seeded forest."""
+    return [float(v) for v in fit_forest(prepared, features, target, **forest).featureImportances.toArray()]
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,3 +285,54 @@ def feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     ranks = eliminate_features(prepared, FEATURES, TARGET)
     return spark.createDataFrame(ranks, "feature string, rank int")
 
+
+
+def holdout_errors(table: DataFrame, held_out: Column, model_dir: str) -> DataFrame:
+    """Error of the lasso, ridge and forest fits on rows that none of them has seen.
+
+    ``table`` is a store feature table.  Neighbours, means and deviations come from
+    the training rows alone, for the held-out rows too.  One row: train_rows,
+    test_rows, and per model rmse and r2 (null where the held-out target is constant).
+    """
+    table = _persist(table.withColumn("_apart", held_out))
+    _, preparation = fit_prepared_matrix(table.where("not _apart").drop("_apart"), model_dir)
+    prepared = _persist(preparation.transform(table).select(
+        KEY, TARGET, "_apart", *[F.col(f).cast("double").alias(f) for f in FEATURES]))
+    train = model_input(prepared.where("not _apart"))
+    rows = _assembled(prepared.where("_apart"), FEATURES)
+    models = {"lasso": fit_lasso(train, FEATURES, TARGET), "ridge": fit_ridge(train, FEATURES, TARGET),
+              "forest": fit_forest(train, FEATURES, TARGET)}
+    for name, model in models.items():
+        rows = model.setPredictionCol(name).transform(rows)
+    target = F.col(TARGET).cast("double")
+    spread = F.var_pop(target)
+    figures = []
+    for name in models:
+        error = F.avg((target - F.col(name)) ** 2)
+        figures += [F.sqrt(error).alias(f"{name}_rmse"), (1 - F.try_divide(error, spread)).alias(f"{name}_r2")]
+    return rows.agg(F.lit(train.count()).alias("train_rows"), F.count("*").alias("test_rows"), *figures)
+
+
+def store_driver_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the store purchase models; every fifth id is held out."""
+    return holdout_errors(store_feature_table(spark, data_dir), F.pmod(F.col(KEY), F.lit(5)) == 0,
+                          run_path(spark, "holdout_preparation", data_dir))
+
+
+def score_customers(table: DataFrame, model_dir: str) -> DataFrame:
+    """Predict store purchases with a saved pipeline, without fitting anything."""
+    return PipelineModel.load(f"{model_dir}/pipeline").transform(table).select(KEY, TARGET, "predicted")
+
+
+def score_new_customers(spark: SparkSession, data_dir: str, new_since: str = NEW_SINCE,
+                        alpha: float = SCORING_ALPHA) -> DataFrame:
+    """Predicted store purchases of customers first seen from ``new_since`` on.
+
+    The model is fitted on all other customers and saved first, then loaded to score.
+    """
+    table = _persist(store_feature_table(spark, data_dir))
+    first_seen = read_records(spark, data_dir).groupBy(KEY).agg(F.min("extracted_at").alias("_first"))
+    new = _persist(first_seen.where(F.col("_first") >= F.lit(new_since).cast("timestamp_ntz")).select(KEY))
+    model_dir = run_path(spark, "store_purchase_model", data_dir)
+    fit_prepared_matrix(table.join(new, KEY, "left_anti"), model_dir, alpha)
+    return score_customers(table.join(new, KEY, "left_semi"), model_dir)

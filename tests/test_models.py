@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from test_knn import brute_force
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -14,7 +15,16 @@ from clientele.operators.inference import (
     dispersion_index,
     f_test,
 )
-from clientele.plans.models import eliminate_features, fit_lasso, fit_ridge, forest_importances
+from clientele.plans.models import (
+    FEATURES,
+    eliminate_features,
+    fit_lasso,
+    fit_prepared_matrix,
+    fit_ridge,
+    forest_importances,
+    holdout_errors,
+    score_customers,
+)
 
 
 @pytest.fixture(scope="module")
@@ -133,3 +143,65 @@ def test_pipeline_fits_saves_and_reloads(spark, tmp_path):
     assert all(v is not None for r in first for v in r)
     means = spark.createDataFrame(first).agg(*[F.avg(c) for c in "abc"]).collect()[0]
     assert all(abs(m) < 1e-9 for m in means)
+
+
+@pytest.fixture(scope="module")
+def store_table():
+    """Made-up customers; a constant feature, one that only held-out ids have, and missing incomes."""
+    rng = np.random.default_rng(9)
+    pdf = pd.DataFrame(rng.integers(0, 50, (240, len(FEATURES))).astype(float), columns=FEATURES)
+    pdf = pdf.assign(id=np.arange(240), complain=1.0, response=np.where(pdf.index % 5 == 0, 1.0, np.nan))
+    pdf.loc[rng.choice(240, 25, replace=False), "income"] = np.nan
+    return pdf.assign(num_store=(0.3 * pdf["mnt_wines"] + pdf["recency"] / 4 + rng.normal(0, 1, 240)).round().astype(int))
+
+
+def _prepared_by_hand(pdf, train):
+    """Filled and scaled features, where only training rows give anything away."""
+    known = pdf[train]
+    filled = pdf[FEATURES].copy()
+    usable = [f for f in FEATURES if known[f].notna().any()]
+    for row in pdf.index[pdf["income"].isna()]:
+        table = pd.concat([known.drop(index=row, errors="ignore"), pdf.loc[[row]]])
+        filled.loc[row, usable] = brute_force(table, usable, "id", 5)[usable].iloc[-1]
+    mean, std = filled[train].mean(), filled[train].std(ddof=0)
+    scaled = (filled - mean) / std
+    return np.where(std > 0, scaled, 0.0)
+
+
+def _lasso_by_hand(x, y, alpha):
+    w, centred, target = np.zeros(x.shape[1]), x - x.mean(axis=0), y - y.mean()
+    for _ in range(2000):
+        for j in np.flatnonzero(centred.any(axis=0)):
+            part = centred[:, j] @ (target - centred @ w + centred[:, j] * w[j]) / len(y)
+            w[j] = np.sign(part) * max(abs(part) - alpha, 0) / (centred[:, j] @ centred[:, j] / len(y))
+    return w, y.mean() - x.mean(axis=0) @ w
+
+
+def test_held_out_errors_equal_numpy(spark, store_table, tmp_path):
+    df = spark.createDataFrame(store_table).replace(float("nan"), None, subset=FEATURES)
+    got = holdout_errors(df, F.col("id") % 5 == 0, str(tmp_path / "holdout")).first()
+    train = (store_table["id"] % 5 != 0).to_numpy()
+    x, y = _prepared_by_hand(store_table, train), store_table["num_store"].to_numpy(float)
+    centred, target = x[train] - x[train].mean(axis=0), y[train] - y[train].mean()
+    ridge = np.linalg.solve(centred.T @ centred + np.eye(x.shape[1]), centred.T @ target)
+    fits = {"lasso": _lasso_by_hand(x[train], y[train], 0.01),
+            "ridge": (ridge, y[train].mean() - x[train].mean(axis=0) @ ridge)}
+    assert (got["train_rows"], got["test_rows"]) == (192, 48)
+    for name, (w, b) in fits.items():
+        errors = y[~train] - b - x[~train] @ w
+        assert got[f"{name}_rmse"] == pytest.approx(np.sqrt(np.mean(errors ** 2)), rel=1e-3)
+        assert got[f"{name}_r2"] == pytest.approx(1 - np.mean(errors ** 2) / y[~train].var(), rel=1e-3)
+    assert got["forest_r2"] > 0.3
+
+
+def test_new_customers_are_scored_by_the_saved_model_alone(spark, store_table, tmp_path):
+    df = spark.createDataFrame(store_table).replace(float("nan"), None, subset=FEATURES)
+    known, new = df.where("id % 5 <> 0"), df.where("id % 5 = 0")
+    fit_prepared_matrix(known, str(tmp_path / "model"), lasso_alpha=1.0)
+    got = {r["id"]: r["predicted"] for r in score_customers(new, str(tmp_path / "model")).collect()}
+    train = (store_table["id"] % 5 != 0).to_numpy()
+    x, y = _prepared_by_hand(store_table, train), store_table["num_store"].to_numpy(float)
+    w, b = _lasso_by_hand(x[train], y[train], 1.0)
+    assert got == pytest.approx(dict(zip(range(0, 240, 5), b + x[~train] @ w)), abs=1e-3)
+    one = new.where("income is null").limit(1)
+    assert all(got[r["id"]] == r["predicted"] for r in score_customers(one, str(tmp_path / "model")).collect())
