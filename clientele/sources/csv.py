@@ -11,11 +11,15 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.functions.text import clean_code, parse_income, strip_ws
+from clientele.functions.text import clean_code, parse_date_by_format, parse_income, strip_ws
 from clientele.operators.columns import rename_columns
+from clientele.operators.joins import join_dimension
 
 # Header names of the export, as delivered, mapped to library names.
 CSV_COLUMNS = {
@@ -52,19 +56,72 @@ _INT = {"accepted_cmp3", "accepted_cmp4", "accepted_cmp5", "accepted_cmp1", "acc
         "response", "complain"}
 
 
+# Quotes inside a quoted value are doubled; line breaks may occur there.
+CSV_FORMAT = {"header": True, "multiLine": True, "quote": '"', "escape": '"'}
+
+
+def _typed(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Known columns by their trimmed header names, cleaned; ``dt_customer`` stays text.
+
+    Stops with the names of the columns that are missing.
+    """
+    present = {c.strip() for c in raw.columns}
+    missing = [c for c in CSV_COLUMNS if c not in present]
+    if missing:
+        raise ValueError(f"the customer export lacks the columns {', '.join(missing)}")
+    named = rename_columns(raw, CSV_COLUMNS)
+    blank_as_null = lambda c: F.nullif(c, F.lit(""))
+    exprs = {"income": parse_income("income"), "education": blank_as_null(strip_ws("education")),
+             "marital_status": blank_as_null(strip_ws("marital_status")),
+             "country": blank_as_null(clean_code("country")), "dt_customer": F.col("dt_customer")}
+    exprs |= {c: F.col(c).try_cast("int" if c in _INT else "long") for c in CSV_COLUMNS.values() if c not in _TEXT}
+    return named.select(*[exprs[c].alias(c) for c in CSV_COLUMNS.values()], *extra)
+
+
+def _dated(typed: DataFrame, date: Column) -> DataFrame:
+    return typed.withColumn("dt_customer", date).withColumnRenamed("dt_customer", "enrollment_date")
+
+
 def read_customers_csv(spark: SparkSession, path: str, date_format: str) -> DataFrame:
-    """Read the customer CSV export at ``path`` into cleaned, typed columns.
+    """Read customer CSV exports with one header at ``path`` into cleaned, typed columns.
 
     Columns are found by the names in the file's header, in any order; columns
     that the library doesn't know are left out, and a missing one is an error.
     Numbers that can't be read become null.  Income text becomes a number or
-    null; text attributes are trimmed, country codes upper-cased;
+    null; text attributes are trimmed (blank ones null), country codes upper-cased;
     ``enrollment_date`` is parsed with ``date_format``.
     """
-    named = rename_columns(spark.read.csv(path, header=True), CSV_COLUMNS)
-    exprs = {"income": parse_income("income"), "education": strip_ws("education"),
-             "marital_status": strip_ws("marital_status"), "country": clean_code("country")}
-    numbers = [c for c in CSV_COLUMNS.values() if c not in _TEXT]
-    exprs |= {c: F.col(c).try_cast("int" if c in _INT else "long") for c in numbers}
-    return named.select(*[exprs[c].alias(c) for c in CSV_COLUMNS.values() if c in exprs],
-                        F.try_to_date(F.col("dt_customer"), date_format).alias("enrollment_date"))
+    return _dated(_typed(spark.read.options(**CSV_FORMAT).csv(path)), F.try_to_date("dt_customer", date_format))
+
+
+def files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The files below ``folder`` by their header line, which one pass over the text finds."""
+    lines = spark.read.text(folder).select("value", "_metadata.file_path", "_metadata.file_block_start",
+                                           F.monotonically_increasing_id().alias("at"))
+    headers = (lines.where("file_block_start = 0").groupBy("file_path")
+               .agg(F.min_by("value", "at").alias("header")))
+    rows = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path")).alias("files")).collect()
+    return {r["header"]: [unquote(f) for f in r["files"]] for r in rows}
+
+
+def read_customer_exports(spark: SparkSession, folder: str, batches: DataFrame) -> DataFrame:
+    """Read the exports of many batches, whose columns may stand in different orders.
+
+    Each batch has a folder ``batch_id=<n>`` of files with a header, at any one depth below
+    ``folder``.  Files with equal headers are read together, and columns are
+    matched by name as in :func:`read_customers_csv`.  Dates are parsed in their batch's
+    ``date_format``.  Repeated rows are kept.  A file is read by one task, since
+    values may hold line breaks.
+    """
+    parts = []
+    for _, files in sorted(files_by_header(spark, folder).items()):
+        raw = spark.read.options(**CSV_FORMAT, basePath=folder).csv(files)
+        parts.append(_typed(raw, [F.col("batch_id").cast("long").alias("batch_id")]))
+    if not parts:
+        raise ValueError(f"no files below {folder}")
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part)
+    dated = join_dimension(together, batches.select("batch_id", "date_format"), "batch_id", "left")
+    return _dated(dated, parse_date_by_format("dt_customer", "date_format")).select(
+        *["enrollment_date" if c == "dt_customer" else c for c in CSV_COLUMNS.values()], "batch_id")
