@@ -45,7 +45,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column,
-                 max_bytes: int = 64 << 20) -> DataFrame:
+                 max_bytes: int = 8 << 20) -> DataFrame:
     """Join that broadcasts ``small`` only if its measured size is within ``max_bytes``.
 
     ``row_bytes`` is an upper estimate of a row's size, or a column that gives

@@ -166,6 +166,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, signs: np.ndarray, rounds: i
                  np.array(roots, np.int64), depth, base)
 
 
+def learn_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Trees:
+    """Trees for ``labels`` (doc_id, quality) from a hashed sample of about ``max_rows`` labelled documents."""
+    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality is not null")
+    known = statistics.select("doc_id", *SHARES).join(marks, "doc_id")
+    sample = bounded_sample(known, "doc_id", max_rows).toArrow().to_pandas().sort_values(["doc_id", *SHARES])
+    signs = np.array([MONOTONIC.get(name, 0) for name in SHARES])
+    return fit_trees(sample[SHARES].to_numpy(float), sample["quality"].to_numpy(float), signs)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
                   threshold: float = 0.5) -> DataFrame:
     """Verdict on every text: doc_id, the counts, base_failed, quality, kept.
@@ -174,15 +183,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINI
     Trees are fitted on a hashed sample of about ``max_rows`` labelled documents.
     ``base_failed`` marks texts under 50 words or with over half their words in
     repeated windows, so null and empty texts fail it; such texts are never
-    kept.  Without labels every other text is kept.
+    kept.  Without labels every other text is kept.  Repeated rows are judged each.
     """
     statistics = stored(document_statistics(docs))
-    marks = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality is not null")
-    known = statistics.select("doc_id", *SHARES).join(marks, "doc_id")
-    sample = bounded_sample(known, "doc_id", max_rows).toArrow().to_pandas().sort_values(["doc_id", *SHARES])
-    signs = np.array([MONOTONIC.get(name, 0) for name in SHARES])
-    trees = fit_trees(sample[SHARES].to_numpy(float), sample["quality"].to_numpy(float), signs)
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    return apply_quality(statistics, learn_quality(statistics, labels, max_rows), threshold)
+
+
+def apply_quality(statistics: DataFrame, trees: Trees, threshold: float = 0.5) -> DataFrame:
+    """Verdicts of :func:`judge_quality` from ``document_statistics`` and fitted trees."""
+    shared = statistics.sparkSession.sparkContext.broadcast(trees)
 
     def run(batches):
         for batch in batches:

@@ -251,13 +251,24 @@ def test_url_rules_and_templates(spark):
     assert {got[68 + i]["verdict"] for i in range(60)} == {"block"}
 
 
-def test_learned_verdicts_block_sites_of_poor_trades(spark, tmp_path):
-    """A small site is blocked if it is much poorer than all pages together."""
-    rows = [(f"http://{'free-bets' if i % 20 == 0 else f'site{i % 7}'}.example.com/en/{i}", i) for i in range(400)]
-    rows = [(i, url, f"<p>text</p><footer>{url.split('/')[2]}</footer>") for url, i in rows]
+@pytest.mark.parametrize("renamed", [False, True])
+def test_pages_are_judged_by_their_text_not_their_host(spark, tmp_path, renamed):
+    """Made-up documents teach that "vile" texts are toxic; one site is full of them."""
+    rng = random.Random(3)
+    text = lambda vile: " ".join([random_words(rng, 80), *["vile scum"] * vile])
+    docs = [(i, text(i % 10 == 0), "en", "s") for i in range(600)]
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(600)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    names = [f"site{i}" for i in range(8)]
+    poor = "site3" if renamed else "casino-win"
+    names[3] = poor
+    rows = [(i, f"http://{names[i % 8]}.example.com/en/{i}",
+             f"<p class='x'>{text(i % 8 == 3)}</p><footer>{names[i % 8]}.example.com</footer>") for i in range(400)]
     spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {(r["host"], r["verdict"]) for r in page_verdicts(spark, str(tmp_path)).collect()}
-    assert got == {("free-bets.example.com", "block"), *((f"site{i}.example.com", "allow") for i in range(7))}
+    assert got == {(f"{n}.example.com", "block" if n == poor else "allow") for n in names}
 
 
 def test_one_poor_section_among_many_is_blocked(spark):
