@@ -26,6 +26,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from clientele.llm.common import lean
+
 LETTER, NUMBER, SPACE, OTHER = 0, 1, 2, 3
 # Unicode White_Space code points.
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -287,7 +289,7 @@ def encode(docs: DataFrame, rank_lines: bytes) -> DataFrame:
             yield pd.DataFrame(coded, columns=["n_tokens", "ids", "piece_ends"]).assign(
                 doc_id=batch["doc_id"].astype("Int64").values)
 
-    return docs.select("doc_id", "text").mapInPandas(run, ENCODED_SCHEMA)
+    return docs.select("doc_id", "text").mapInPandas(lean(run), ENCODED_SCHEMA)
 
 
 def round_trip_digests(docs: DataFrame, rank_lines: bytes) -> DataFrame:
@@ -307,4 +309,4 @@ def round_trip_digests(docs: DataFrame, rank_lines: bytes) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"]).assign(
                 doc_id=batch["doc_id"].astype("Int64").values)
 
-    return docs.select("doc_id", "text").mapInPandas(run, DIGEST_SCHEMA)
+    return docs.select("doc_id", "text").mapInPandas(lean(run), DIGEST_SCHEMA)

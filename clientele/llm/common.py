@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +59,21 @@ def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: in
     return large.join(F.broadcast(small) if size <= max_bytes else small, on, how)
 
 
+def lean(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function for ``mapInPandas`` that ends by giving its freed memory back to the system.
+
+    Spark reuses Python workers.  Without this, each keeps as much as its largest task took.
+    """
+    def task(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # of the GNU C library
+        if trim:
+            trim(0)
+
+    return task
+
+
 def mix64(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (a bijective finaliser)."""
     values = values ^ (values >> np.uint64(30))

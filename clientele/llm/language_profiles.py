@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.llm.byte_bpe import LETTER, codepoint_classes
-from clientele.llm.common import Tally
+from clientele.llm.common import Tally, lean
 
 UNDETERMINED = "und"
 PROFILE_LENGTH = 400
@@ -67,7 +67,7 @@ def learn_profiles(docs: DataFrame, length: int = PROFILE_LENGTH) -> pd.DataFram
             yield pd.DataFrame({"lang": lang, "gram": grams, "n": counts})
 
     known = docs.select("lang", "text").where("lang is not null and text is not null")
-    totals = (known.mapInPandas(count, "lang string, gram long, n long")
+    totals = (known.mapInPandas(lean(count), "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     return (totals.withColumn("rank", place).where(F.col("rank") <= length)      # trimmed before the shuffle
@@ -113,4 +113,4 @@ def identify(docs: DataFrame, profiles: pd.DataFrame, length: int = PROFILE_LENG
     chosen = docs.select("doc_id", "text", *[c.alias(n) for n, c in (also or {}).items()])
     kept = chosen.drop("text")
     schema = ", ".join([*(f"`{n}` {t}" for n, t in kept.dtypes), "lang_pred string", "score double"])
-    return chosen.mapInPandas(run, schema)
+    return chosen.mapInPandas(lean(run), schema)

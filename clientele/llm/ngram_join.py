@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.common import join_by_size, mix64, stored, utf8
+from clientele.llm.common import join_by_size, lean, mix64, stored, utf8
 from clientele.llm.components import components
 
 BLOCKS, BLOCK_BINS = 4096, 1024                    # frequency bins of the n-gram order
@@ -72,7 +72,7 @@ def _bin_counts(docs: DataFrame, gram: int) -> np.ndarray:
         return pd.DataFrame({"block": rows["block"][:1], "counts": [total.astype("<i8").tobytes()]})
 
     schema = "block int, counts binary"
-    rows = docs.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).toArrow().to_pandas()
+    rows = docs.select("text").mapInPandas(lean(count), schema).groupBy("block").applyInPandas(add, schema).toArrow().to_pandas()
     totals = np.zeros((BLOCKS, BLOCK_BINS), np.int64)
     for block, counts in zip(rows["block"], rows["counts"]):
         totals[block] = np.frombuffer(counts, "<i8")
@@ -106,7 +106,7 @@ def _describe(docs: DataFrame, gram: int, percent: int) -> DataFrame:
                 doc_id=batch["doc_id"].values)
 
     return docs.select("doc_id", "text").where("doc_id is not null").mapInPandas(
-        run, "doc_id long, size long, digest binary, prefix array<long>, sketch array<long>")
+        lean(run), "doc_id long, size long, digest binary, prefix array<long>, sketch array<long>")
 
 
 def _sets(docs: DataFrame, ids: DataFrame, gram: int) -> DataFrame:
@@ -119,7 +119,7 @@ def _sets(docs: DataFrame, ids: DataFrame, gram: int) -> DataFrame:
 
     wanted = join_by_size(docs.select("doc_id", "text"), ids.withColumnRenamed("id", "doc_id"),
                           "doc_id", "left_semi", 16)
-    return wanted.mapInPandas(run, "id long, grams array<long>").dropDuplicates(["id"])
+    return wanted.mapInPandas(lean(run), "id long, grams array<long>").dropDuplicates(["id"])
 
 
 def _may_link(percent: int, a: str, b: str) -> Column:

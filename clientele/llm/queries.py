@@ -21,8 +21,7 @@ from clientele.llm import (
     whitening,
     winnowing,
 )
-from clientele.llm.common import held_out, join_by_size, read_text_table, stored
-from clientele.operators.joins import is_small
+from clientele.llm.common import held_out, read_text_table
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 4, 2
 TOXICITY_FOLDS, TOXICITY_HELD_OUT = 5, 0
@@ -102,24 +101,17 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each crawled URL, by rule or by learned template.
 
-    Pages are known to be poor if their text is toxic or of low quality, as models
-    learned from the labelled documents judge it.  A page's own host name is taken out of
-    its text first, so that no address counts as evidence against itself.
+    Pages are known to be poor if their text is toxic, as a model learned from the
+    labelled documents judges it.  A page's own host name is taken out of its text
+    first, so that no address counts as evidence against itself.
     """
     docs, labels = (read_text_table(spark, data_dir, name) for name in ("documents", "labels"))
-    pages = read_text_table(spark, data_dir, "pages").select("page_id", "url", "html")
     host, _ = url_templates.url_parts(F.col("url"))
-    plain = F.regexp_replace(F.when(host == "", F.col("html")).otherwise(F.replace("html", host, F.lit(" "))), MARKUP, " ")
-    texts = pages.select("page_id", "url", F.xxhash64("page_id", "url", "html").alias("doc_id"), plain.alias("text"))
-    toxic = toxicity.score_toxicity(texts, toxicity.learn_toxicity(docs, labels),
-                                    {"page_id": F.col("page_id"), "url": F.col("url")})
-    labelled = docs.join(F.broadcast(labels.select("doc_id").distinct()) if is_small(labels) else
-                         labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    trees = quality_trees.learn_quality(stored(quality_trees.document_statistics(labelled)), labels)
-    low = quality_trees.apply_quality(quality_trees.document_statistics(texts), trees).where("quality < 0.5")
-    low = stored(low.select("doc_id", F.lit(True).alias("low")).distinct())
-    marked = join_by_size(toxic, low, "doc_id", "left", 16)
-    return url_templates.judge_urls(marked, URL_RULES, (F.col("predicted") == 1) | F.coalesce("low", F.lit(False)))
+    source = F.when(host == "", F.col("html")).otherwise(F.replace("html", host, F.lit(" ")))
+    texts = read_text_table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("doc_id"), "url", F.regexp_replace(source, MARKUP, " ").alias("text"))
+    judged = toxicity.score_toxicity(texts, toxicity.learn_toxicity(docs, labels), {"url": F.col("url")})
+    return url_templates.judge_urls(judged.withColumnRenamed("doc_id", "page_id"), URL_RULES, F.col("predicted") == 1)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.llm.common import WORD_PATTERN, join_by_size, mix64, stored, utf8
+from clientele.llm.common import WORD_PATTERN, join_by_size, lean, mix64, stored, utf8
 
 LENGTH = 400
 WORD_CODE = 4                                      # bytes that stand for a word
@@ -105,7 +105,7 @@ def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
                 yield pd.DataFrame({"_doc": np.concatenate(ids), "place": np.concatenate(places),
                                     "rank": np.concatenate(names).view(np.int64)})
 
-    return texts.mapInPandas(run, "_doc long, place int, rank long")
+    return texts.mapInPandas(lean(run), "_doc long, place int, rank long")
 
 
 def _repeated(ranked: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
             yield pd.DataFrame(rows, columns=["_doc", "start", "lone", "content"])
 
     marked = _with_notes(texts, repeated_runs(texts, length, code).select("_doc", F.col("place").alias("note")))
-    near = stored(marked.mapInPandas(whole, "_doc long, core long, start int, count int, content binary"))
+    near = stored(marked.mapInPandas(lean(whole), "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
     alike = join_by_size(near, kinds.where("n > 1").select("content").distinct(), "content", "left_semi", 32).select(
@@ -175,7 +175,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
     open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
     notes = open_.select("_doc", F.struct("start", "count", "lone").alias("note"))
     strings = stored(_with_notes(texts, notes).mapInPandas(
-        single, "_doc long, start int, lone boolean, content binary"))
+        lean(single), "_doc long, start int, lone boolean, content binary"))
     again = stored(strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content"))
     singles = (join_by_size(strings.where("lone"), again, "content", "left_semi", 32)
                .select("_doc", "start", F.lit(1).alias("count")))
@@ -219,7 +219,7 @@ def without_repeated_words(docs: DataFrame, words: int = 51) -> DataFrame:
             kept = batch.drop_columns(["_notes"])
             yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    return _with_spans(docs, words * WORD_CODE, word_codes).select(*docs.columns, "_notes").mapInArrow(run, docs.schema)
+    return _with_spans(docs, words * WORD_CODE, word_codes).select(*docs.columns, "_notes").mapInArrow(lean(run), docs.schema)
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -240,7 +240,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield kept.set_column(kept.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     marked = _with_spans(docs, length).select(*docs.columns, "_notes")
-    return marked.mapInArrow(run, docs.schema)
+    return marked.mapInArrow(lean(run), docs.schema)
 
 
 def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -263,4 +263,4 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 doc_id=batch["doc_id"].astype("Int64").values)
 
     return _with_spans(docs.select("doc_id", "text"), length).drop("_doc").mapInPandas(
-        run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        lean(run), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.common import join_by_size, stored, utf8
+from clientele.llm.common import join_by_size, lean, stored, utf8
 from clientele.llm.components import components
 
 GRAM = 3                                           # words per shingle
@@ -110,7 +110,7 @@ def _at_anchors(prints: DataFrame) -> DataFrame:
                 places, anchors, home = code.anchors(block)
                 yield pd.DataFrame({"anchor": anchors, "print": block[places], "home": home})
 
-    return prints.select("print").mapInPandas(run, "anchor long, print long, home boolean")
+    return prints.select("print").mapInPandas(lean(run), "anchor long, print long, home boolean")
 
 
 def _links(prints: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             values = np.array([fingerprint(text) for text in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "print": values.view(np.int64)})
 
-    found = stored(docs.select("doc_id", "text").mapInPandas(run, "doc_id long, print long"))
+    found = stored(docs.select("doc_id", "text").mapInPandas(lean(run), "doc_id long, print long"))
     prints = stored(found.groupBy("print").agg(F.min("doc_id").alias("first")))
     classes = components(_links(prints)).select(F.col("node").alias("print"), "component")
     classes = stored(join_by_size(prints, classes, "print", "left", 32)

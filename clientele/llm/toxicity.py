@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientele.llm.common import bounded_sample, utf8
+from clientele.llm.common import bounded_sample, lean, utf8
 
 BINS = 1 << 20
 MAX_TOXIC, MAX_UNLABELLED = 10_000, 20_000
@@ -106,7 +106,7 @@ def _features(docs: DataFrame) -> list[np.ndarray]:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "features": [sorted(word_features(t, bins)) for t in batch["text"]]})
 
-    rows = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, features array<int>").toArrow().to_pandas()
+    rows = docs.select("doc_id", "text").mapInPandas(lean(run), "doc_id long, features array<int>").toArrow().to_pandas()
     return [np.asarray(f) for f in rows.sort_values("doc_id")["features"]]
 
 
@@ -148,4 +148,4 @@ def score_toxicity(docs: DataFrame, model: tuple[dict[int, float], float],
     chosen = docs.select("doc_id", "text", *[c.alias(n) for n, c in (also or {}).items()])
     schema = ", ".join([*(f"`{n}` {t}" for n, t in chosen.drop("text").dtypes),
                         "score double", "predicted int"])
-    return chosen.mapInPandas(run, schema)
+    return chosen.mapInPandas(lean(run), schema)
