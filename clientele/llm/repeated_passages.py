@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,7 @@ LENGTH = 400
 WORD_CODE = 4                                      # bytes that stand for a word
 GRAM = 8
 DOUBLINGS = 2
+ROWS_AT_ONCE = 1 << 16                             # that a task holds before it hands them on
 WORD = re.compile(WORD_PATTERN)
 BASE = 0x9E3779B97F4A7C15                          # odd, so it has an inverse modulo 2**64
 
@@ -76,6 +78,12 @@ def word_codes(text) -> bytes:
     return b"".join(map(xxhash.xxh32_digest, utf8(text).split()))
 
 
+def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows as data frames of at most ``ROWS_AT_ONCE`` rows."""
+    while part := list(islice(rows, ROWS_AT_ONCE)):
+        yield pd.DataFrame(part, columns=columns)
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """With ``_doc``, a hash of id and text, so that ids may repeat or be missing."""
     return docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
@@ -85,8 +93,13 @@ def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
     """Every phrase of every text: _doc, place (its number in the text), rank (a hash)."""
     def run(batches):
         powers = inverses = np.ones(1, np.uint64)
+        ids, places, names, size = [], [], [], 0
+
+        def frame() -> pd.DataFrame:
+            return pd.DataFrame({"_doc": np.concatenate(ids), "place": np.concatenate(places),
+                                 "rank": np.concatenate(names).view(np.int64)})
+
         for batch in batches:
-            ids, places, names = [], [], []
             for doc, text in zip(batch["_doc"], batch["text"]):
                 data = np.frombuffer(code(text), np.uint8)
                 cuts, _, _ = cut_positions(data, length)
@@ -101,9 +114,12 @@ def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
                 names.append(mix64((sums[end] - sums[start]) * inverses[start]) ^ (end - start).astype(np.uint64))
                 ids.append(np.full(len(start), doc, np.int64))
                 places.append(np.arange(len(start)))
-            if ids:
-                yield pd.DataFrame({"_doc": np.concatenate(ids), "place": np.concatenate(places),
-                                    "rank": np.concatenate(names).view(np.int64)})
+                size += len(start)
+                if size >= ROWS_AT_ONCE:
+                    yield frame()
+                    ids, places, names, size = [], [], [], 0
+        if ids:
+            yield frame()
 
     return texts.mapInPandas(lean(run), "_doc long, place int, rank long")
 
@@ -141,31 +157,27 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
 
     def whole(batches):
         for batch in batches:
-            rows = []
             for doc, text, places in zip(batch["_doc"], batch["text"], batch["_notes"]):
                 data = code(text)
                 cuts, first, last = cut_positions(np.frombuffer(data, np.uint8), length)
                 for place in places:
                     cut, start, end = int(cuts[place]), int(first[place]), int(last[place])
                     if start <= end:
-                        rows.append((doc, xxhash.xxh3_64_intdigest(data[cut:cut + core]) - (1 << 63),
-                                     start, end - start + 1,
-                                     xxhash.xxh3_128_digest(data[start:end + length])))
-            yield pd.DataFrame(rows, columns=["_doc", "core", "start", "count", "content"])
+                        yield (doc, xxhash.xxh3_64_intdigest(data[cut:cut + core]) - (1 << 63),
+                               start, end - start + 1, xxhash.xxh3_128_digest(data[start:end + length]))
 
     def single(batches):
         for batch in batches:
-            rows = []
             for doc, text, notes in zip(batch["_doc"], batch["text"], batch["_notes"]):
                 data = code(text)
                 for note in notes:
                     for start in range(note["start"], note["start"] + note["count"]):
-                        rows.append((doc, start, note["lone"],
-                                     xxhash.xxh3_128_digest(data[start:start + length])))
-            yield pd.DataFrame(rows, columns=["_doc", "start", "lone", "content"])
+                        yield doc, start, note["lone"], xxhash.xxh3_128_digest(data[start:start + length])
 
     marked = _with_notes(texts, repeated_runs(texts, length, code).select("_doc", F.col("place").alias("note")))
-    near = stored(marked.mapInPandas(lean(whole), "_doc long, core long, start int, count int, content binary"))
+    near = stored(marked.mapInPandas(
+        lean(lambda batches: _frames(whole(batches), ["_doc", "core", "start", "count", "content"])),
+        "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
     alike = join_by_size(near, kinds.where("n > 1").select("content").distinct(), "content", "left_semi", 32).select(
@@ -175,7 +187,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
     open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
     notes = open_.select("_doc", F.struct("start", "count", "lone").alias("note"))
     strings = stored(_with_notes(texts, notes).mapInPandas(
-        lean(single), "_doc long, start int, lone boolean, content binary"))
+        lean(lambda batches: _frames(single(batches), ["_doc", "start", "lone", "content"])),
+        "_doc long, start int, lone boolean, content binary"))
     again = stored(strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content"))
     singles = (join_by_size(strings.where("lone"), again, "content", "left_semi", 32)
                .select("_doc", "start", F.lit(1).alias("count")))
