@@ -16,6 +16,7 @@ from clientele.session import storage_root
 # A word is a run of characters other than ASCII white space.  On UTF-8 bytes
 # this is exactly what ``bytes.split()`` returns.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SALTS = 256                                        # tasks that share the rows of a frequent key
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,36 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, key: str) -> DataFrame:
+    """As :func:`stored`, in buckets by ``key``: joins on it don't shuffle these rows again."""
+    spark = df.sparkSession
+    name = f"intermediate_{uuid.uuid4().hex}"
+    path = f"{storage_root(spark)}/intermediate/{name}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).option("compression", "zstd").option("path", path)
+     .saveAsTable(name, format="parquet"))
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")                # only its name: the files lie outside the warehouse
+    return table
+
+
+def keep_counted(rows: DataFrame, counted: DataFrame, key: str, spread: str) -> DataFrame:
+    """Rows whose ``key`` is in ``counted`` (``key`` and ``n``, how many rows have it).
+
+    A key with over a thousandth of these rows is frequent; there are fewer than 1000
+    such keys.  Their rows are dealt to ``SALTS`` tasks by a hash of ``spread``.
+    """
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > total / 1000
+    salts = F.when(frequent, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    hot = F.broadcast(counted.where(frequent).select(key, F.lit(True).alias("_hot")))
+    salt = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int")).otherwise(0)
+    return (rows.join(hot, key, "left").withColumn("_salt", salt).drop("_hot")
+            .join(counted.select(key, F.explode(salts).alias("_salt")), [key, "_salt"], "left_semi").drop("_salt"))
+
+
 def join_by_size(large: DataFrame, small: DataFrame, on, how: str, row_bytes: int | Column,
                  max_bytes: int = 8 << 20) -> DataFrame:
     """Join that broadcasts ``small`` only if its measured size is within ``max_bytes``.

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.llm.common import WORD_PATTERN, join_by_size, lean, mix64, stored, utf8
+from clientele.llm.common import WORD_PATTERN, keep_counted, lean, mix64, stored, stored_by_key, utf8
 
 LENGTH = 400
 WORD_CODE = 4                                      # bytes that stand for a word
@@ -85,8 +85,11 @@ def _frames(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """With ``_doc``, a hash of id and text, so that ids may repeat or be missing."""
-    return docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
+    """With ``_doc``, a hash of id and text, so that ids may repeat or be missing.
+
+    Notes are joined to the texts three times; stored by ``_doc``, the texts are shuffled once.
+    """
+    return stored_by_key(docs.withColumn("_doc", F.xxhash64("doc_id", "text")), "_doc")
 
 
 def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
@@ -126,8 +129,8 @@ def _phrases(texts: DataFrame, length: int, code: Callable) -> DataFrame:
 
 def _repeated(ranked: DataFrame) -> DataFrame:
     """Positions whose rank another position has too."""
-    shared = stored(ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1").select("rank"))
-    return join_by_size(ranked, shared, "rank", "left_semi", 16)
+    shared = stored(ranked.groupBy("rank").agg(F.count("*").alias("n")).where("n > 1"))
+    return keep_counted(ranked, shared, "rank", "_doc")
 
 
 def repeated_runs(texts: DataFrame, length: int = LENGTH, code: Callable = utf8) -> DataFrame:
@@ -144,8 +147,7 @@ def repeated_runs(texts: DataFrame, length: int = LENGTH, code: Callable = utf8)
 
 def _with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Documents with the notes (structs) collected for each, as ``_notes``."""
-    grouped = stored(notes.groupBy("_doc").agg(F.collect_set("note").alias("_notes")))
-    return join_by_size(docs, grouped, "_doc", how, 64 + 32 * F.size("_notes"))
+    return docs.join(notes.groupBy("_doc").agg(F.collect_set("note").alias("_notes")), "_doc", how)
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8) -> DataFrame:
@@ -180,8 +182,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
         "_doc long, core long, start int, count int, content binary"))
     kinds = stored(near.groupBy("core", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_doc", "start", "count")).alias("one")))
-    alike = join_by_size(near, kinds.where("n > 1").select("content").distinct(), "content", "left_semi", 32).select(
-        "_doc", "start", "count")
+    again = kinds.where("n > 1").groupBy("content").agg(F.sum("n").alias("n"))
+    alike = keep_counted(near, again, "content", "_doc").select("_doc", "start", "count")
     # One of each kind is enough to find what differing surroundings share.
     mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
     open_ = kinds.join(mixed, "core").select("one.*", (F.col("n") == 1).alias("lone"))
@@ -189,8 +191,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, code: Callable = utf8
     strings = stored(_with_notes(texts, notes).mapInPandas(
         lean(lambda batches: _frames(single(batches), ["_doc", "start", "lone", "content"])),
         "_doc long, start int, lone boolean, content binary"))
-    again = stored(strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1").select("content"))
-    singles = (join_by_size(strings.where("lone"), again, "content", "left_semi", 32)
+    again = stored(strings.groupBy("content").agg(F.count("*").alias("n")).where("n > 1"))
+    singles = (keep_counted(strings.where("lone"), again, "content", "_doc")
                .select("_doc", "start", F.lit(1).alias("count")))
     return alike.union(singles)
 
