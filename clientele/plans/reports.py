@@ -449,3 +449,38 @@ WITH per_id AS (
 SELECT CAST(row_number() OVER (ORDER BY versions DESC, id) AS INTEGER) AS rank, id, versions, rows
 FROM per_id ORDER BY versions DESC, id LIMIT 20
 """
+
+
+def customer_recency_cohorts(spark: SparkSession, data_dir: str, band_days: int = 30) -> DataFrame:
+    """Customers by enrollment month and days since their last purchase, in bands of ``band_days``.
+
+    ``lapsed_pct`` is the share of the month's customers in this band or a later one.
+    Customers without an enrollment date are left out.
+    """
+    cur = current_customers(spark, data_dir, ["id", "enrollment_date", "recency"])
+    band = F.floor(F.col("recency") / band_days).cast("long") * band_days
+    counts = (cur.where("enrollment_date IS NOT NULL")
+              .groupBy(F.trunc("enrollment_date", "month").alias("enrollment_month"), band.alias("band_start"))
+              .agg(F.count("*").alias("customers")))
+    month = Window.partitionBy("enrollment_month")
+    later = month.orderBy(F.desc("band_start")).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("customers").over(month)
+    return counts.select("*", (100 * F.col("customers") / total).alias("share_pct"),
+                         (100 * F.sum("customers").over(later) / total).alias("lapsed_pct"))
+
+
+CUSTOMER_RECENCY_COHORTS_SQL = f"""
+WITH {CURRENT_CUSTOMERS_SQL},
+banded AS (
+  SELECT CAST(date_trunc('month', enrollment_date) AS DATE) AS enrollment_month,
+         CAST(recency // 30 * 30 AS BIGINT) AS band_start
+  FROM current_customers WHERE enrollment_date IS NOT NULL),
+months AS (SELECT enrollment_month, count(*) AS total FROM banded GROUP BY enrollment_month),
+bands AS (SELECT DISTINCT enrollment_month, band_start FROM banded)
+SELECT b.enrollment_month, b.band_start, count(*) FILTER (c.band_start = b.band_start) AS customers,
+       100.0 * count(*) FILTER (c.band_start = b.band_start) / m.total AS share_pct,
+       100.0 * count(*) / m.total AS lapsed_pct
+FROM bands b JOIN banded c ON c.enrollment_month = b.enrollment_month AND c.band_start >= b.band_start
+JOIN months m ON m.enrollment_month = b.enrollment_month
+GROUP BY b.enrollment_month, b.band_start, m.total
+"""

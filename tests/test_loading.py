@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientele.plans.customers import SNAPSHOT_COLUMNS, current_rows
 from clientele.plans.batches import LOADED_SCHEMA
+from clientele.plans.changes import publish_changes
 from clientele.plans.history import merge_snapshot, month_end_states, read_snapshot, withdraw
 from clientele.plans.ingest import find_resent_batches, ingest_batches, read_quarantine
 from clientele.sources import commit_log
@@ -262,3 +263,17 @@ def test_month_end_states_follow_moves_and_gaps(spark):
     assert sorted(map(tuple, out.collect())) == [
         (day(7), "DE", 2, 2, 7, 1.0), (day(8), "DE", 2, 0, 7, 1.0), (day(9), "DE", 2, 0, 7, 1.0),
         (day(10), "US", 2, 1, 11, 1.0)]
+
+
+def test_change_feed_publishes_each_batch_once(spark, tables):
+    records, batches = tables
+    root = _root("feed")
+    first = publish_changes(spark, records, batches.where("batch_id = 10"), root)
+    assert sorted((r.id, r.change) for r in first.collect()) == [(i, "insert") for i in (1, 2, 3, 4)]
+    for _ in range(2):
+        feed = publish_changes(spark, records, batches, root)
+        # Batch 12 repeats batch 10 and batch 13 holds an older row than batch 11: neither changes anything.
+        assert sorted((r.batch_id, r.id, r.change, r.mnt_wines) for r in feed.where("batch_id > 10").collect()) == [
+            (11, 1, "update", 99), (11, 5, "insert", 10)]
+    at_once = publish_changes(spark, records, batches, _root("feed"))
+    assert sorted(map(str, at_once.collect())) == sorted(map(str, feed.collect()))
