@@ -148,6 +148,17 @@ def test_intake_stream_counts_distinct(spark, tables):
                    d + datetime.timedelta(days=3): (1, 4, 4), d + datetime.timedelta(days=4): (1, 1, 1)}
 
 
+def test_stream_takes_a_backlog_of_small_files_at_once(spark, tables):
+    records, batches = tables
+    landing = tempfile.mkdtemp(prefix="clientele-backlog-")
+    order = _land(records, batches, landing)
+    root = _root("backlog")
+    q = S.start_snapshot_stream(S.read_landed_records(spark, landing), lambda: batches, root)
+    q.processAllAvailable()
+    q.stop()
+    assert len(order) > 1 and len(EpochLog(spark, root).committed()) == 1
+
+
 def test_snapshot_columns(spark, tables):
     records, batches = tables
     assert current_rows(records, batches).columns == SNAPSHOT_COLUMNS
