@@ -17,7 +17,7 @@ from clientele.operators.features import PopulationScaler, apply_scaling, scale_
 from clientele.operators.windows import global_rank
 from clientele.plans.customers import current_customers
 from clientele.plans.models import model_input
-from clientele.session import cut_lineage, run_path
+from clientele.session import run_path, stored
 from clientele.sources.tables import CAMPAIGN_FLAGS, PRODUCT_COLUMNS, PURCHASE_COLUMNS, TEXT_COLUMNS
 
 BEHAVIOUR = ["recency", *PRODUCT_COLUMNS, *PURCHASE_COLUMNS]
@@ -74,7 +74,7 @@ def find_segments(customers: DataFrame, k: int = 5, seed: int = 7) -> tuple[Data
         centres = [c.tolist() for c in KMeans(k=k, seed=seed, maxIter=50).fit(vectors).clusterCenters()]
     groups = []
     for _ in range(MAX_TURNS if centres else 0):
-        near = cut_lineage(points.withColumn("_near", _nearest(centres)))
+        near = points.withColumn("_near", _nearest(centres))      # cheaper to find again than to store each turn
         groups = near.groupBy("_near.place").agg(
             F.count("*").alias("customers"), F.avg("spend").alias("spend"),
             F.array(*[F.round(F.avg(F.col("_x")[i]), 9) for i in range(len(BEHAVIOUR))]).alias("mean"),
@@ -118,7 +118,7 @@ def assign_segments(customers: DataFrame, segments: DataFrame) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Segment of every current customer; writes the segments' profile and means."""
-    customers = cut_lineage(current_customers(spark, data_dir, ["id", *BEHAVIOUR]))
+    customers = stored(current_customers(spark, data_dir, ["id", *BEHAVIOUR]))
     members, segments = find_segments(customers, k, seed)
     folder = run_path(spark, "customer_segments", data_dir)
     segments.coalesce(1).write.parquet(f"{folder}/segments")
@@ -179,7 +179,7 @@ def response_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     Every fifth id is held out.  Saves the fitted model and a target list: the
     score of every current customer.
     """
-    customers = cut_lineage(current_customers(spark, data_dir))
+    customers = stored(current_customers(spark, data_dir))
     held_out = F.pmod("id", F.lit(5)) == 0
     folder = run_path(spark, "response_targeting", data_dir)
     model = fit_answer_model(customers.where(~held_out))

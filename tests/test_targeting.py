@@ -1,5 +1,7 @@
 """Segments and campaign targeting on made-up customers."""
 
+import glob
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -68,3 +70,10 @@ def test_deciles(spark, size):
         first = out[0]
         assert first["responses"] == min(2, sizes[0])
         assert first["lift"] == pytest.approx(first["responses"] / sizes[0] / (2 / size)) and out[-1]["lift"] == 0
+
+
+def test_turns_of_the_segment_search_store_nothing(spark, customers):
+    stored_rdds = lambda: len(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/rdd-*"))
+    df, before = spark.createDataFrame(customers), stored_rdds()
+    find_segments(df, 4)
+    assert stored_rdds() - before <= 1                       # the rows that all turns read
