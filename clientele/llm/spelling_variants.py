@@ -6,6 +6,9 @@ positional grams of the same sizes.  One edit leaves one half as it is, moved by
 one letter at most.  The edit then lies in the other half, of which again one half
 is left as it is, so candidates must agree in both.  This keeps common beginnings
 and endings from pairing all words that have them.  Each candidate is verified.
+
+All tables grow with the vocabulary.  Compressed files make them look small enough to
+broadcast, which would pass them through the driver, so joins are told to merge.
 """
 
 from __future__ import annotations
@@ -44,12 +47,12 @@ def _without_quarter(length: Column, moved: int) -> Column:
     return F.array(*[rest(k) for k in range(4)])
 
 
-def near_words(words: DataFrame) -> DataFrame:
-    """word, near and near_n for each two of ``words`` (word, n) one edit apart, in both directions."""
+def _pairs(words: DataFrame) -> DataFrame:
+    """word, n, near and near_n once for each two of ``words`` (word, n) one edit apart."""
     length = F.length("word")
     keyed = lambda chunks: words.select(F.explode(chunks).alias("key"), "word", "n")
     chunks = keyed(_without_quarter(length, 0))
-    other = lambda rows: rows.select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    other = lambda rows: rows.select("key", F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge")
     one_edit = F.levenshtein("word", "near", 1) == 1
     replaced = chunks.join(other(chunks), "key").where(
         (F.col("word") < F.col("near")) & (F.length("word") == F.length("near")) & one_edit)
@@ -57,7 +60,12 @@ def near_words(words: DataFrame) -> DataFrame:
     # A letter doubled at the border of two quarters is found in both.
     added = chunks.join(other(longer), "key").where(
         (F.length("word") + 1 == F.length("near")) & one_edit).dropDuplicates(["word", "near"])
-    pairs = stored(replaced.union(added).drop("key"))
+    return replaced.union(added).drop("key")
+
+
+def near_words(words: DataFrame) -> DataFrame:
+    """word, near and near_n for each two of ``words`` (word, n) one edit apart, in both directions."""
+    pairs = stored(_pairs(words))
     return pairs.select("word", "near", "near_n").union(
         pairs.select(F.col("near"), F.col("word"), F.col("n")))
 
@@ -72,7 +80,7 @@ def _roots(forms: DataFrame, most: int) -> DataFrame:
     for _ in range(math.ceil(math.log2(max(2, int(most).bit_length())))):
         roots = stored(roots)
         after = roots.select(F.col("word").alias("root"), F.col("root").alias("after"))
-        roots = roots.join(after, "root", "left").select("word", F.coalesce("after", "root").alias("root"))
+        roots = roots.join(after.hint("merge"), "root", "left").select("word", F.coalesce("after", "root").alias("root"))
     return roots
 
 
@@ -92,10 +100,10 @@ def spelling_variants(words: DataFrame, min_count: int = 2, times: int = 10,
     near = near_words(counted).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     form_n = -F.col("best.rank")
     leads = form_n >= times * F.col("n")
-    found = stored(counted.join(near, "word", "left").select(
+    found = stored(counted.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(leads, F.col("best.near")).alias("form"), F.when(leads, form_n).alias("form_n")))
     most = found.agg(F.max("n")).first()[0] or 0
     roots = _roots(found.where("form is not null"), most)
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

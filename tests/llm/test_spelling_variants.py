@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from clientele.llm.spelling_variants import spelling_variants, words_in
+from clientele.llm.spelling_variants import _pairs, spelling_variants, words_in
+from clientele.session import stored
 
 
 def one_edit(a, b):
@@ -66,3 +68,10 @@ def test_words_are_whole_runs_of_letters(spark):
 @pytest.mark.parametrize("words", [[], [None, "", "once"]])
 def test_no_words_give_no_rows(spark, words):
     assert spelling_variants(spark.createDataFrame([(w,) for w in words], "word string")).count() == 0
+
+
+def test_no_table_of_words_passes_through_the_driver(spark):
+    words = spark.createDataFrame([("holiday",)] * 20 + [("holliday",)] * 2, "word string")
+    counted = words.groupBy("word").agg(F.count("*").alias("n"))
+    for found in (_pairs(stored(counted)), spelling_variants(words)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
