@@ -64,7 +64,7 @@ def find_segments(customers: DataFrame, k: int = 5, seed: int = 7) -> tuple[Data
     stats = scale_stats(customers, BEHAVIOUR)
     spend = row_total(PRODUCT_COLUMNS).cast("double").alias("spend")
     points = _scaled(customers, stats).select("id", spend, *BEHAVIOUR, "_x")
-    points = model_input(points.withColumns({f"x{i}": F.col("_x")[i] for i in range(len(BEHAVIOUR))}))
+    points = model_input(stored(points.withColumns({f"x{i}": F.col("_x")[i] for i in range(len(BEHAVIOUR))})))
     size = points.count()
     if not size:
         centres = []
@@ -145,7 +145,7 @@ def fit_answer_model(customers: DataFrame) -> PipelineModel:
         OneHotEncoder(inputCols=coded, outputCols=flags),
         VectorAssembler(inputCols=[*[f"_{c}" for c in ANSWER_NUMBERS], *flags], outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="response", regParam=0.001, maxIter=200),
-    ]).fit(model_input(_answer_features(customers)))
+    ]).fit(model_input(stored(_answer_features(customers))))
 
 
 def score_answers(customers: DataFrame, model: PipelineModel) -> DataFrame:
