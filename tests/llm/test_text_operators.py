@@ -80,6 +80,16 @@ def test_near_duplicates_equal_brute_force(docs, empty, texts):
     assert ngram_join.similar_classes(empty).count() == 0
 
 
+def test_near_duplicates_merge_tables_at_every_size(docs):
+    plan = ngram_join.similar_classes(docs, 3, 90)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_more_frequent_bins_rank_higher():
+    levels = ngram_join._levels(np.array([[0, 1, 1, 9], [0, 5, 0, 40_000]], "<u2"))
+    assert levels[[1, 2, 5, 3, 7]].tolist() == [0, 0, 102, 153, 204]
+
+
 def test_repeated_passages_equal_brute_force(docs, empty, texts):
     size, data = 400, [as_bytes(t) for t in texts]
     counts = Counter(t[i:i + size] for t in data for i in range(len(t) - size + 1))
