@@ -15,6 +15,7 @@ from clientele.operators.inference import (
     dispersion_index,
     f_test,
 )
+from clientele.plans import models
 from clientele.plans.models import (
     FEATURES,
     eliminate_features,
@@ -22,6 +23,7 @@ from clientele.plans.models import (
     fit_prepared_matrix,
     fit_ridge,
     forest_importances,
+    forest_input,
     holdout_errors,
     score_customers,
 )
@@ -123,6 +125,18 @@ def test_forest_importance_laws(planted):
     assert np.argmax(imp) == 0
 
 
+def test_forest_input_has_few_partitions_and_puts_alike_rows_together(planted, monkeypatch):
+    df, cols = planted
+    assert forest_input(df, cols, "y") is df
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(models, "FOREST_PARTITIONS", 2)
+    got = forest_input(df, cols, "y")
+    assert sorted(got.collect()) == sorted(df.collect())
+    assert (df.rdd.getNumPartitions(), got.rdd.getNumPartitions()) == (4, 2)
+    steps = [np.abs(np.diff([r["y"] for r in table.collect()])).mean() for table in (df, got)]
+    assert steps[1] < 0.2 * steps[0]
+
+
 def test_elimination_ranks_planted_features_first(planted):
     df, cols = planted
     ranks = dict(eliminate_features(df, cols, "y", trees=20, depth=5, seed=7))
